@@ -8,6 +8,8 @@ row per bucket).  Three scans are offered, all in one pass:
 
 * ``forward``  - last non-NULL value at or before each row (carry forward)
 * ``backward`` - first non-NULL value strictly after each row (carry backward)
+* ``previous`` - last non-NULL value strictly before each row (a lag when
+  the column is never NULL)
 * ``counts``   - running count of rows matching a condition, up to and
   including each row
 
@@ -33,7 +35,9 @@ def scan(
     forward: Mapping[str, str] | None = None,
     backward: Mapping[str, str] | None = None,
     counts: Mapping[str, Column] | None = None,
+    previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
+    previous = dict(previous or {})
     forward = dict(forward or {})
     backward = dict(backward or {})
     counts = dict(counts or {})
@@ -50,13 +54,16 @@ def scan(
         d = d.withColumn(f"__loc_{name}", F.last(F.col(src), ignorenulls=True).over(upto))
     for name, src in backward.items():
         d = d.withColumn(f"__loc_{name}", F.first(F.col(src), ignorenulls=True).over(after))
+    strictly_before = inner.rowsBetween(Window.unboundedPreceding, -1)
+    for name, src in previous.items():
+        d = d.withColumn(f"__loc_{name}", F.last(F.col(src), ignorenulls=True).over(strictly_before))
     for name in counts:
         d = d.withColumn(f"__loc_{name}", F.sum(f"__hit_{name}").over(upto))
 
     # One row per bucket: its last/first non-NULL values and its match counts.
     ordering = F.struct(*order)
     aggs = []
-    for name, src in forward.items():
+    for name, src in {**forward, **previous}.items():
         aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), ordering)).alias(f"__s_{name}"))
     for name, src in backward.items():
         aggs.append(F.min_by(F.col(src), F.when(F.col(src).isNotNull(), ordering)).alias(f"__s_{name}"))
@@ -68,7 +75,7 @@ def scan(
     before = outer.rowsBetween(Window.unboundedPreceding, -1)
     later = outer.rowsBetween(1, Window.unboundedFollowing)
     carry = [F.col(c) for c in (*part, _B)]
-    for name in forward:
+    for name in {**forward, **previous}:
         carry.append(F.last(f"__s_{name}", ignorenulls=True).over(before).alias(f"__in_{name}"))
     for name in backward:
         carry.append(F.first(f"__s_{name}", ignorenulls=True).over(later).alias(f"__in_{name}"))
@@ -77,7 +84,7 @@ def scan(
     entering = summary.select(*carry)
 
     out = d.join(entering, [*part, _B], "left")
-    for name in forward:
+    for name in {**forward, **previous}:
         out = out.withColumn(name, F.coalesce(f"__loc_{name}", f"__in_{name}"))
     for name in backward:
         out = out.withColumn(name, F.coalesce(f"__loc_{name}", f"__in_{name}"))
