@@ -159,3 +159,17 @@ def merge_backfill(
     start = row.last_cutoff_ts if row and row.last_cutoff_ts else cl.EPOCH
     store = _replica_at(spark, log, start, "loan-backfill")
     return backfill_days(spark, store, log, LOAN_KEYS, until)
+
+
+def late_events(spark: SparkSession, root: str) -> DataFrame:
+    """Change events that missed the 07:00 merge of their cutoff day, with the delay."""
+    from tablesync.operators import monitor
+
+    return monitor.late_events(_log(spark, root))
+
+
+def replication_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, latest commit and position, and delay per hour of send time."""
+    from tablesync.operators import monitor
+
+    return monitor.replication_lag(_log(spark, root))
