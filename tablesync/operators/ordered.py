@@ -83,7 +83,9 @@ def scan(
         carry.append(F.coalesce(F.sum(f"__s_{name}").over(before), F.lit(0)).alias(f"__in_{name}"))
     entering = summary.select(*carry)
 
-    out = d.join(entering, [*part, _B], "left")
+    from tablesync.operators.keys import join_on_keys
+
+    out = join_on_keys(d, entering, [*part, _B], "left")
     for name in {**forward, **previous}:
         out = out.withColumn(name, F.coalesce(f"__loc_{name}", f"__in_{name}"))
     for name in backward:

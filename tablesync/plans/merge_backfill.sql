@@ -16,6 +16,6 @@ b AS (
 ), live AS (SELECT d, id FROM l WHERE rn = 1 AND __m_op IN ('I', 'U'))
 SELECT days.d AS cutoff,
        (SELECT count(*) FROM live WHERE live.d = days.d) AS replica_rows,
-       (SELECT count(*) FROM live a WHERE a.d = days.d AND NOT EXISTS (SELECT 1 FROM live p WHERE p.d = days.d - INTERVAL 1 DAY AND p.id = a.id)) AS inserted,
-       (SELECT count(*) FROM live p WHERE p.d = days.d - INTERVAL 1 DAY AND NOT EXISTS (SELECT 1 FROM live a WHERE a.d = days.d AND a.id = p.id)) AS deleted
+       (SELECT count(*) FROM live a WHERE a.d = days.d AND NOT EXISTS (SELECT 1 FROM live p WHERE p.d = days.d - INTERVAL 1 DAY AND p.id IS NOT DISTINCT FROM a.id)) AS inserted,
+       (SELECT count(*) FROM live p WHERE p.d = days.d - INTERVAL 1 DAY AND NOT EXISTS (SELECT 1 FROM live a WHERE a.d = days.d AND a.id IS NOT DISTINCT FROM p.id)) AS deleted
 FROM days WHERE days.d > TIMESTAMPTZ '2025-01-20 00:00:00+00'

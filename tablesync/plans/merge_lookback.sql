@@ -21,6 +21,6 @@ w_r AS (
 ), w_l AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY __tx_commit_ts DESC, __tx_id DESC, __m_ord DESC, rk DESC) AS rn FROM w_k
 ), w AS (SELECT * FROM w_l WHERE rn = 1)
-SELECT id, created_at, updated_at, user_id, product_id, interest_rate, amount, interest, duration, first_due_date, last_due_date, is_paid_off, note FROM s1 WHERE __m_op IN ('I', 'U') AND id NOT IN (SELECT id FROM w)
+SELECT id, created_at, updated_at, user_id, product_id, interest_rate, amount, interest, duration, first_due_date, last_due_date, is_paid_off, note FROM s1 WHERE __m_op IN ('I', 'U') AND NOT EXISTS (SELECT 1 FROM w WHERE w.id IS NOT DISTINCT FROM s1.id)
 UNION ALL
 SELECT id, created_at, updated_at, user_id, product_id, interest_rate, amount, interest, duration, first_due_date, last_due_date, is_paid_off, note FROM w WHERE __m_op IN ('I', 'U')
