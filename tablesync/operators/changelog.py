@@ -134,7 +134,8 @@ def after_last_truncate(events: DataFrame, keep_truncates: bool = False) -> Data
     """
     ev = with_rank(events)
     barrier = ev.where(F.col("__m_op") == "T").agg(F.max(position()).alias("b")).scalar()
-    kept = ev.where(barrier.isNull() | (position() > barrier))
+    # One subquery reference: with no truncate the comparison is NULL, which keeps the row.
+    kept = ev.where(F.coalesce(position() > barrier, F.lit(True)))
     if not keep_truncates:
         kept = kept.where(F.col("__m_op") != "T")
     return kept
