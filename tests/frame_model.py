@@ -110,3 +110,54 @@ def transactions(frames: list[tuple[str, int, bytes]]) -> dict[tuple[str, int],
                 ordinal += 1
                 out[(stream, seq)] = (begin["final_lsn"], begin["commit_ts"], begin["xid"], ordinal)
     return out
+
+
+# -- a tiny encoder for hand-written frames --------------------------------
+
+def _cs(text: str) -> bytes:
+    return text.encode("utf-8") + b"\x00"
+
+
+def enc_tuple(cells) -> bytes:
+    out = struct.pack(">h", len(cells))
+    for kind, value in cells:
+        if kind == "t":
+            data = value.encode("utf-8")
+            out += b"t" + struct.pack(">i", len(data)) + data
+        else:
+            out += kind.encode()
+    return out
+
+
+def enc_relation(oid: int, schema: str, name: str, columns) -> bytes:
+    out = b"R" + struct.pack(">I", oid) + _cs(schema) + _cs(name) + b"f" + struct.pack(">h", len(columns))
+    for key, col, type_oid, mod in columns:
+        out += struct.pack(">b", 1 if key else 0) + _cs(col) + struct.pack(">Ii", type_oid, mod)
+    return out
+
+
+def enc_begin(lsn: int, micros: int, xid: int) -> bytes:
+    return b"B" + struct.pack(">qqI", lsn, micros, xid)
+
+
+def enc_commit() -> bytes:
+    return b"C" + b"\x00" * 25
+
+
+def enc_insert(oid: int, cells) -> bytes:
+    return b"I" + struct.pack(">I", oid) + b"N" + enc_tuple(cells)
+
+
+def enc_update(oid: int, new, old=None, kind: str = "O") -> bytes:
+    head = b"U" + struct.pack(">I", oid)
+    if old is not None:
+        head += kind.encode() + enc_tuple(old)
+    return head + b"N" + enc_tuple(new)
+
+
+def enc_delete(oid: int, old, kind: str = "O") -> bytes:
+    return b"D" + struct.pack(">I", oid) + kind.encode() + enc_tuple(old)
+
+
+def enc_truncate(oids) -> bytes:
+    return b"T" + struct.pack(">ib", len(oids), 0) + b"".join(struct.pack(">I", o) for o in oids)

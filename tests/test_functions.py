@@ -78,3 +78,11 @@ def test_collection_paths_with_missing_ancestor(spark):
     assert got == {1: None, 2: ["Root", "Mid"], 3: ["Root", "Mid", "Leaf"], 5: ["Root", None, "Orphan"]}
     parts = {(r.id, r.pos, r.part) for r in hierarchy.path_explode(df).collect()}
     assert (1, 1, None) in parts and (3, 2, 2) in parts
+
+
+def test_sql_functions(spark):
+    from tablesync.functions import sql
+
+    sql.register(spark)
+    row = spark.sql("SELECT entity_url('https://x', 'collection', 7, 'Q1: Café  P&L') AS u, slug(NULL) AS s").first()
+    assert row.u == "https://x/collection/7-q1--caf---p-l" and row.s is None
