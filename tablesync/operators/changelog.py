@@ -176,9 +176,5 @@ def state_as_of(log: DataFrame, keys: Sequence[str], at=None) -> DataFrame:
     return live_rows(last_per_key(after_last_truncate(events), keys), cols)
 
 
-def with_position_columns(df: DataFrame) -> DataFrame:
-    return with_rank(df)
-
-
 def drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in (_RANK, "__rn") if c in df.columns])

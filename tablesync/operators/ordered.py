@@ -95,16 +95,3 @@ def scan(
     helpers = [c for c in out.columns if c.startswith(("__loc_", "__in_", "__hit_"))] + [_B]
     return out.drop(*helpers)
 
-
-def next_value(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    value_col: str,
-    bucket: Column,
-    part_cols: Sequence[str] = (),
-    strict: bool = True,
-) -> DataFrame:
-    """Add ``__next``: the first non-NULL ``value_col`` strictly after each row."""
-    if not strict:
-        raise ValueError("only strict look-ahead is supported")
-    return scan(df, part_cols, order_cols, bucket, backward={"__next": value_col})

@@ -107,11 +107,6 @@ def log_name(fqn: str) -> str:
     return f"log__{db}.{sch}__{table}"
 
 
-def log_name_col(fqn) -> "F.Column":
-    parts = F.split(fqn, r"\.", 3)
-    return F.concat(F.lit("log__"), parts[0], F.lit("."), parts[1], F.lit("__"), parts[2])
-
-
 def load_spool(spark: SparkSession, lines: DataFrame, logs_root: str, limit: int = spool.MAX_ROW_BYTES) -> DataFrame:
     """Load spool lines into one typed, day-partitioned change log per table.
 

@@ -86,3 +86,19 @@ def test_sql_functions(spark):
     sql.register(spark)
     row = spark.sql("SELECT entity_url('https://x', 'collection', 7, 'Q1: Café  P&L') AS u, slug(NULL) AS s").first()
     assert row.u == "https://x/collection/7-q1--caf---p-l" and row.s is None
+
+
+def test_timestamp_encodings(spark):
+    from tablesync.functions import timestamps as ts
+
+    df = spark.createDataFrame(
+        [("2025-01-03 10:11:12.5+00", "2025-01-01T06:32:07.113370+00:00", 0)], "src string, iso string, pg bigint"
+    )
+    row = df.select(
+        ts.unix_micros(F.col("src")).alias("a"),
+        ts.unix_micros(F.col("iso")).alias("b"),
+        ts.from_protocol_micros(F.col("pg")).alias("c"),
+        ts.naive_text(F.col("src").try_cast("timestamp_ntz")).alias("d"),
+    ).first()
+    assert row.a == 1_735_899_072_500_000 and row.b == 1_735_713_127_113_370
+    assert row.c.replace(tzinfo=dt.timezone.utc) == dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)

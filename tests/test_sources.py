@@ -92,5 +92,7 @@ def test_bootstrap_refuses_without_force_and_keeps_previous(spark, tmp_path):
         bootstrap_replica(spark, df, name, loc, T0 + dt.timedelta(days=1))
     second = bootstrap_replica(spark, df, name, loc, T0 + dt.timedelta(days=1), force=True)
     assert second.count() == df.count()
-    micros = int((T0 + dt.timedelta(days=1)).timestamp() * 1_000_000)
-    assert spark.table(f"`__{micros}__{name}`").count() == 4
+    aside = [t.name for t in spark.catalog.listTables() if t.name.startswith("__") and t.name.endswith(f"__{name}")]
+    assert len(aside) == 1 and spark.table(f"`{aside[0]}`").count() == 4
+    props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES `{name}`").collect()}
+    assert props["tablesync.cutoff_micros"] == str(int((T0 + dt.timedelta(days=1)).timestamp() * 1_000_000))

@@ -93,3 +93,17 @@ def test_stream_merge_out_of_order_batches_equal_replay(spark, small, tmp_path):
     store = merge.stream_merge(spark, str(src), schema, str(tmp_path / "m"), ["id"], "created_at", ["id"], max_files=1)
     expected = cl.state_as_of(spark.read.parquet(f"{small}/loan_changes.parquet"), ["id"])
     assert rows_of(store.read().collect()) == rows_of(expected.collect())
+
+
+def test_lag_stream_matches_batch(spark, small, tmp_path):
+    from tablesync.operators import monitor as batch_monitor
+    from tablesync.streaming import monitor
+
+    src = tmp_path / "changes"
+    src.mkdir()
+    names = split_table(f"{small}/loan_changes.parquet", tmp_path, 3, "__m_send_ts")
+    arrive(names, src)
+    schema = spark.read.parquet(f"{small}/loan_changes.parquet").schema
+    got = monitor.lag_stream(spark, str(src), schema, str(tmp_path / "lag"), watermark="3650 days")
+    expected = batch_monitor.replication_lag(spark.read.parquet(f"{small}/loan_changes.parquet"))
+    assert rows_of(got.collect()) == rows_of(expected.collect())
