@@ -173,3 +173,17 @@ def replication_lag(spark: SparkSession, root: str) -> DataFrame:
     from tablesync.operators import monitor
 
     return monitor.replication_lag(_log(spark, root))
+
+
+def replica_partition_audit(spark: SparkSession, root: str, c1="2025-01-20 00:00", c2="2025-02-01 00:00") -> DataFrame:
+    """Merge the loan replica from ``c1`` to ``c2``, then audit its day partitions.
+
+    Every live day partition's row count in the manifest is compared with a
+    recount of its files.
+    """
+    from tablesync.sources.replica import partition_audit
+
+    log = _log(spark, root)
+    store = _replica_at(spark, log, c1, "loan-audit")
+    mg.merge_into_store(store, log, LOAN_KEYS, c1, c2)
+    return partition_audit(store)
