@@ -23,10 +23,26 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _B = "__bucket"
 
 
+def _non_null(col: Column, dtype: T.DataType) -> Column:
+    """``col`` with NULL replaced by a fixed value of its type (paired with an is-null flag)."""
+    if isinstance(dtype, T.StringType):
+        sentinel = F.lit("")
+    elif isinstance(dtype, T.BooleanType):
+        sentinel = F.lit(False)
+    elif isinstance(dtype, T.NumericType):
+        sentinel = F.lit(0).cast(dtype)
+    elif isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        sentinel = F.lit("1970-01-01").cast(dtype)
+    else:
+        return col
+    return F.coalesce(col, sentinel)
+
+
 def scan(
     df: DataFrame,
     part_cols: Sequence[str],
@@ -41,9 +57,15 @@ def scan(
     forward = dict(forward or {})
     backward = dict(backward or {})
     counts = dict(counts or {})
-    part = list(part_cols)
     order = [F.col(c) for c in order_cols]
+    # Partition keys as non-NULL (is-null flag, value-or-sentinel) pairs: NULL
+    # keys group together, and the windows, the summary and the final join all
+    # hash on the same columns, so the big side is shuffled once.
     d = df.withColumn(_B, bucket)
+    part = []
+    for i, c in enumerate(part_cols):
+        d = d.withColumn(f"__pn{i}", F.col(c).isNull()).withColumn(f"__pv{i}", _non_null(F.col(c), df.schema[c].dataType))
+        part += [f"__pn{i}", f"__pv{i}"]
     for name, cond in counts.items():
         d = d.withColumn(f"__hit_{name}", F.when(cond, F.lit(1)).otherwise(F.lit(0)))
 
@@ -83,15 +105,13 @@ def scan(
         carry.append(F.coalesce(F.sum(f"__s_{name}").over(before), F.lit(0)).alias(f"__in_{name}"))
     entering = summary.select(*carry)
 
-    from tablesync.operators.keys import join_on_keys
-
-    out = join_on_keys(d, entering, [*part, _B], "left")
+    out = d.join(entering, [*part, _B], "left")
     for name in {**forward, **previous}:
         out = out.withColumn(name, F.coalesce(f"__loc_{name}", f"__in_{name}"))
     for name in backward:
         out = out.withColumn(name, F.coalesce(f"__loc_{name}", f"__in_{name}"))
     for name in counts:
         out = out.withColumn(name, (F.col(f"__loc_{name}") + F.col(f"__in_{name}")).cast("bigint"))
-    helpers = [c for c in out.columns if c.startswith(("__loc_", "__in_", "__hit_"))] + [_B]
+    helpers = [c for c in out.columns if c.startswith(("__loc_", "__in_", "__hit_"))] + [_B, *part]
     return out.drop(*helpers)
 
