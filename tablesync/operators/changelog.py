@@ -51,6 +51,17 @@ def instant(value: str | dt.datetime | None) -> dt.datetime | None:
     return parsed
 
 
+def collected_instant(value: dt.datetime | None) -> dt.datetime | None:
+    """A timestamp collected from Spark as an aware UTC instant.
+
+    ``collect()`` returns timestamps as naive datetimes in the Python
+    process's local zone, so a naive value is read as local time.
+    """
+    if value is None:
+        return None
+    return value.astimezone(dt.timezone.utc)
+
+
 def data_columns(df: DataFrame) -> list[str]:
     """Source-row columns: everything but the envelope (by exact name) and helpers."""
     helpers = set(ENVELOPE) | {COMMIT_DATE, _RANK}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,7 @@ def run_daily_merge(
     logs: Mapping[tuple[str, str, str], DataFrame],
     stores: Mapping[tuple[str, str, str], ReplicaStore],
     cutoff,
+    parallelism: int = 4,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge every active table up to ``cutoff``; return (report, updated control).
 
@@ -90,27 +92,38 @@ def run_daily_merge(
         (r.database, r.schema, r.table): r.key_cols
         for r in keys.where(F.col("key_cols").isNotNull()).collect()
     }
-    report = []
-    updates = {}
+    decisions = []
     for row in control.orderBy("id").collect():
         name = (row.database, row.schema, row.table)
-        last = row.last_cutoff_ts or cl.EPOCH
-        if last.tzinfo is None:
-            last = last.replace(tzinfo=dt.timezone.utc)
+        last = cl.collected_instant(row.last_cutoff_ts) or cl.EPOCH
         if not row.is_active:
-            action, n = "inactive", None
+            action = "inactive"
         elif name not in key_rows:
-            action, n = "no_key", None
+            action = "no_key"
         elif last >= cutoff:
-            action, n = "up_to_date", None
+            action = "up_to_date"
         elif name not in logs:
-            action, n = "no_log", None
+            action = "no_log"
         else:
-            store = stores[name]
-            n = merge_table(spark, store, logs[name], key_rows[name], last, cutoff)
             action = "merged"
+        decisions.append((row, name, last, action))
+    # Tables merge concurrently (each merge is its own set of Spark jobs);
+    # every table commits its replica and cutoff on its own.
+    todo = [(row, name, last) for row, name, last, action in decisions if action == "merged"]
+    counts: dict = {}
+    if todo:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:
+            futures = {
+                pool.submit(merge_table, spark, stores[name], logs[name], key_rows[name], last, cutoff): row.id
+                for row, name, last in todo
+            }
+            for fut, row_id in futures.items():
+                counts[row_id] = fut.result()
+    report, updates = [], {}
+    for row, name, _, action in decisions:
+        if action == "merged":
             updates[row.id] = cutoff
-        report.append((*name, action, n, updates.get(row.id, row.last_cutoff_ts)))
+        report.append((*name, action, counts.get(row.id), updates.get(row.id, row.last_cutoff_ts)))
     now = F.current_timestamp()
     new_control = control
     if updates:
@@ -148,7 +161,7 @@ def daily_incremental_merge(spark: SparkSession, root: str, cutoff="2025-03-01 0
         store = ReplicaStore(
             spark, f"{base}/{row.database}.{row.schema}__{row.table}", row.partition_col, row.cluster_cols
         )
-        last = row.last_cutoff_ts or cl.EPOCH
+        last = cl.collected_instant(row.last_cutoff_ts) or cl.EPOCH
         key_list = [r.key_cols for r in keys.where(
             (F.col("database") == row.database) & (F.col("schema") == row.schema) & (F.col("table") == row.table)
         ).collect() if r.key_cols]
@@ -172,9 +185,7 @@ def backfill_days(
     until = cl.instant(until)
     day = dt.timedelta(days=1)
     rows = []
-    current = store.cutoff()
-    if current.tzinfo is None:
-        current = current.replace(tzinfo=dt.timezone.utc)
+    current = cl.collected_instant(store.cutoff())
     while current + day <= until:
         target = current + day
         rep = mg.merge_into_store(store, log, keys, current, target, with_counts=True)

@@ -156,7 +156,7 @@ def merge_backfill(
     row = control.where(
         (F.col("database") == table[0]) & (F.col("schema") == table[1]) & (F.col("table") == table[2])
     ).select("last_cutoff_ts").first()
-    start = row.last_cutoff_ts if row and row.last_cutoff_ts else cl.EPOCH
+    start = cl.collected_instant(row.last_cutoff_ts) if row and row.last_cutoff_ts else cl.EPOCH
     store = _replica_at(spark, log, start, "loan-backfill")
     return backfill_days(spark, store, log, LOAN_KEYS, until)
 

@@ -35,10 +35,10 @@ def merge_batch(out: str, keys: Sequence[str], partition_col: str | None, cluste
             log = read_log(spark, f"{out}/log").drop(cl.COMMIT_DATE)
             store = ReplicaStore(spark, f"{out}/replica", partition_col, cluster_cols)
             cutoff = store.cutoff()
-            lo = cl.instant(span.lo) - dt.timedelta(microseconds=1)
-            hi = cl.instant(span.hi)
+            lo = cl.collected_instant(span.lo) - dt.timedelta(microseconds=1)
+            hi = cl.collected_instant(span.hi)
             if cutoff is not None:
-                hi = max(hi, cl.instant(cutoff))
+                hi = max(hi, cl.collected_instant(cutoff))
             mg.merge_into_store(store, log, keys, lo, hi)
         mark_committed(spark, out, batch_id)
 
