@@ -140,3 +140,28 @@ def test_store_rewrites_only_touched_days(spark, tmp_path):
     assert sum(first[d] != second[d] for d in first) == 1
     assert {(r.id, r.v) for r in store.read().collect()} == {(3, "a"), (4, "b2"), (5, "c")}
     assert store.rows() == 3
+
+
+def test_daily_run_then_rerun_changes_nothing(spark, small, tmp_path):
+    from tablesync.operators import catalog
+    from tablesync.plans.control import run_daily_merge
+
+    def read(name):
+        return spark.read.parquet(f"{small}/{name}.parquet")
+
+    control = read("merge_control")
+    keys = catalog.table_keys(read("catalog_columns"), read("catalog_indexes"), read("catalog_attributes"))
+    name = ("lending", "public", "loan")
+    log = read("loan_changes")
+    row = control.where("database = 'lending' AND `table` = 'loan'").first()
+    store = ReplicaStore(spark, str(tmp_path / "loan"), row.partition_col, row.cluster_cols)
+    store.write_full(cl.state_as_of(log, ["id"], cl.collected_instant(row.last_cutoff_ts)), cl.collected_instant(row.last_cutoff_ts))
+    cutoff = "2025-03-01 00:00"
+    report, new_control = run_daily_merge(spark, control, keys, {name: log}, {name: store}, cutoff)
+    first = {r.table: r for r in report.collect()}
+    assert first["loan"].action == "merged" and first["loan"].replica_rows == cl.state_as_of(log, ["id"], cutoff).count()
+    version = store.current().version
+    new_control = spark.createDataFrame(new_control.collect(), control.schema)
+    again, _ = run_daily_merge(spark, new_control, keys, {name: log}, {name: store}, cutoff)
+    assert {r.table: r.action for r in again.collect()}["loan"] == "up_to_date"
+    assert store.current().version == version
