@@ -12,6 +12,8 @@ row per bucket).  Three scans are offered, all in one pass:
   the column is never NULL)
 * ``counts``   - running count of rows matching a condition, up to and
   including each row
+* ``segments`` - the same count restarted at every row matching a reset
+  condition (rows since the last reset)
 
 Rows must be totally ordered by ``order_cols`` within ``part_cols``; the
 bucket must be monotone in that order.
@@ -52,7 +54,9 @@ def scan(
     backward: Mapping[str, str] | None = None,
     counts: Mapping[str, Column] | None = None,
     previous: Mapping[str, str] | None = None,
+    segments: Mapping[str, tuple[Column, Column]] | None = None,
 ) -> DataFrame:
+    segments = dict(segments or {})
     previous = dict(previous or {})
     forward = dict(forward or {})
     backward = dict(backward or {})
@@ -68,6 +72,9 @@ def scan(
         part += [f"__pn{i}", f"__pv{i}"]
     for name, cond in counts.items():
         d = d.withColumn(f"__hit_{name}", F.when(cond, F.lit(1)).otherwise(F.lit(0)))
+    for name, (hit, reset) in segments.items():
+        d = d.withColumn(f"__hit_{name}", F.when(hit, F.lit(1)).otherwise(F.lit(0)))
+        d = d.withColumn(f"__rst_{name}", F.when(reset, F.lit(1)).otherwise(F.lit(0)))
 
     inner = Window.partitionBy(*part, _B).orderBy(*order)
     upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -81,6 +88,12 @@ def scan(
         d = d.withColumn(f"__loc_{name}", F.last(F.col(src), ignorenulls=True).over(strictly_before))
     for name in counts:
         d = d.withColumn(f"__loc_{name}", F.sum(f"__hit_{name}").over(upto))
+    for name in segments:
+        d = d.withColumn(f"__hc_{name}", F.sum(f"__hit_{name}").over(upto))
+        d = d.withColumn(f"__rs_{name}", F.sum(f"__rst_{name}").over(upto))
+        d = d.withColumn(
+            f"__hr_{name}", F.last(F.when(F.col(f"__rst_{name}") == 1, F.col(f"__hc_{name}")), ignorenulls=True).over(upto)
+        )
 
     # One row per bucket: its last/first non-NULL values and its match counts.
     ordering = F.struct(*order)
@@ -91,6 +104,13 @@ def scan(
         aggs.append(F.min_by(F.col(src), F.when(F.col(src).isNotNull(), ordering)).alias(f"__s_{name}"))
     for name in counts:
         aggs.append(F.sum(f"__hit_{name}").alias(f"__s_{name}"))
+    for name in segments:
+        # Per bucket: whether it resets, its hits, and its hits after its last reset.
+        aggs.append(F.max(f"__rst_{name}").alias(f"__sr_{name}"))
+        aggs.append(F.sum(f"__hit_{name}").alias(f"__st_{name}"))
+        aggs.append(
+            (F.sum(f"__hit_{name}") - F.coalesce(F.max(f"__hr_{name}"), F.lit(0))).alias(f"__sa_{name}")
+        )
     summary = d.groupBy(*part, _B).agg(*aggs)
 
     outer = Window.partitionBy(*part).orderBy(_B)
@@ -103,6 +123,18 @@ def scan(
         carry.append(F.first(f"__s_{name}", ignorenulls=True).over(later).alias(f"__in_{name}"))
     for name in counts:
         carry.append(F.coalesce(F.sum(f"__s_{name}").over(before), F.lit(0)).alias(f"__in_{name}"))
+    for name in segments:
+        total_before = F.coalesce(F.sum(f"__st_{name}").over(before), F.lit(0))
+        total_upto = F.sum(f"__st_{name}").over(outer.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        last_reset = F.last(
+            F.when(F.col(f"__sr_{name}") == 1, F.struct(total_upto.alias("upto"), F.col(f"__sa_{name}").alias("after"))),
+            ignorenulls=True,
+        ).over(before)
+        carry.append(
+            F.when(last_reset.isNull(), total_before)
+            .otherwise(last_reset["after"] + total_before - last_reset["upto"])
+            .alias(f"__in_{name}")
+        )
     entering = summary.select(*carry)
 
     out = d.join(entering, [*part, _B], "left")
@@ -112,6 +144,12 @@ def scan(
         out = out.withColumn(name, F.coalesce(f"__loc_{name}", f"__in_{name}"))
     for name in counts:
         out = out.withColumn(name, (F.col(f"__loc_{name}") + F.col(f"__in_{name}")).cast("bigint"))
-    helpers = [c for c in out.columns if c.startswith(("__loc_", "__in_", "__hit_"))] + [_B, *part]
+    for name in segments:
+        seen_reset = F.col(f"__rs_{name}") > 0
+        local = F.col(f"__hc_{name}") - F.col(f"__hr_{name}")
+        carried = F.col(f"__in_{name}") + F.col(f"__hc_{name}")
+        out = out.withColumn(name, F.when(seen_reset, local).otherwise(carried).cast("bigint"))
+    prefixes = ("__loc_", "__in_", "__hit_", "__rst_", "__hc_", "__rs_", "__hr_")
+    helpers = [c for c in out.columns if c.startswith(prefixes)] + [_B, *part]
     return out.drop(*helpers)
 

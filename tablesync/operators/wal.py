@@ -133,19 +133,19 @@ def attach_transactions(decoded: DataFrame, bucket_size: int = SEQ_BUCKET) -> Da
 
     A Begin opens a transaction (replacing an open one), a Commit closes it.
     The ordinal counts I, U, D and T frames from 1 within the transaction.
-    Two light bucketed scans over ``seq`` (no payloads): a running count of
-    change frames, then the last Begin/Commit marker carried forward.
+    One light bucketed scan over ``seq`` (no payloads) carries the last
+    Begin/Commit forward and counts change frames since it.
     """
     light = decoded.select(*FRAME_KEY, "tag", "final_lsn", "commit_ts", "xid")
-    counted = ordered.scan(
-        light, ["stream"], ["seq"], seq_bucket(bucket_size), counts={"__cnt": F.col("tag").isin(*CHANGE_TAGS)}
-    )
-    marker = F.when(
-        F.col("tag").isin("B", "C"),
-        F.struct("tag", "seq", "final_lsn", "commit_ts", "xid", "__cnt"),
-    )
+    is_marker = F.col("tag").isin("B", "C")
+    marker = F.when(is_marker, F.struct("tag", "final_lsn", "commit_ts", "xid"))
     carried = ordered.scan(
-        counted.withColumn("__mk", marker), ["stream"], ["seq"], seq_bucket(bucket_size), forward={"__m": "__mk"}
+        light.withColumn("__mk", marker),
+        ["stream"],
+        ["seq"],
+        seq_bucket(bucket_size),
+        forward={"__m": "__mk"},
+        segments={"__m_ord": (F.col("tag").isin(*CHANGE_TAGS), is_marker)},
     )
     inside = carried.where(F.col("tag").isin(*CHANGE_TAGS) & (F.col("__m.tag") == "B"))
     return inside.select(
@@ -153,7 +153,7 @@ def attach_transactions(decoded: DataFrame, bucket_size: int = SEQ_BUCKET) -> Da
         F.col("__m.final_lsn").alias("__tx_lsn"),
         F.col("__m.commit_ts").alias("__tx_commit_ts"),
         F.col("__m.xid").alias("__tx_id"),
-        (F.col("__cnt") - F.col("__m.__cnt")).cast("bigint").alias("__m_ord"),
+        F.col("__m_ord"),
     )
 
 

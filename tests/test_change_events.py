@@ -81,3 +81,11 @@ def test_relation_versions(spark):
            wal.relation_versions(wal.decode_frames(frames(spark, payloads))).orderBy("from_seq").collect()]
     assert got[0][:2] == (1, 4) and got[1][:2] == (4, None)
     assert got[1][2][-1] == ("amount", "numeric(10,2)") and got[0][2] == [("id", "integer"), ("note", "text")]
+
+
+@pytest.mark.parametrize("bucket", [1, 2, 3, 5])
+def test_ordinals_do_not_depend_on_bucket_size(decoded, bucket):
+    expected = {(r.seq, r["__m_ord"], r["__tx_id"]) for r in wal.attach_transactions(decoded).collect()}
+    got = {(r.seq, r["__m_ord"], r["__tx_id"]) for r in wal.attach_transactions(decoded, bucket_size=bucket).collect()}
+    assert got == expected
+    assert {(s, o) for s, o, t in got if t == 3} == {(9, 1), (10, 2), (11, 3), (12, 4)}
