@@ -47,8 +47,9 @@ def arrive(names: list[str], folder) -> None:
 
 @pytest.fixture(scope="module")
 def frames_dir(small, tmp_path_factory):
+    staged = tmp_path_factory.mktemp("staged")
     d = tmp_path_factory.mktemp("frames")
-    split_table(f"{small}/wal_frames.parquet", d, 5, "seq")
+    arrive(split_table(f"{small}/wal_frames.parquet", staged, 5, "seq"), d)
     return d
 
 
