@@ -10,7 +10,7 @@ from tablesync.functions.jsontext import canonical_json
 from tablesync.operators import changelog as cl
 from tablesync.operators import schema
 from tablesync.plans.logs import append_log, read_log
-from tablesync.session import cut_lineage, use_utc, work_dir
+from tablesync.session import cut_lineage, path_exists, use_utc, work_dir
 from tablesync.sources import spool
 from tablesync.sources.tables import read_table
 
@@ -133,12 +133,11 @@ def load_spool(spark: SparkSession, lines: DataFrame, logs_root: str, limit: int
         part = spool.typed_data(accepted.where(F.col("fqn") == fqn), columns)
         part = part.select(*cl.ENVELOPE, *[n for n, _ in columns])
         path = f"{logs_root.rstrip('/')}/{log_name(fqn)}"
-        try:
-            existing = read_log(spark, path).select(*cl.EVENT_IDENTITY)
+        if path_exists(spark, path):
+            # Only the commit-date partitions these events fall in can hold them already.
+            days = [r[0] for r in part.select(F.to_date(cl.COMMIT_TS)).distinct().collect()]
+            existing = read_log(spark, path).where(F.col(cl.COMMIT_DATE).isin(days)).select(*cl.EVENT_IDENTITY)
             part = part.join(existing, list(cl.EVENT_IDENTITY), "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
         append_log(spark, part, path)
     columns = F.transform(F.array_sort(F.collect_list(F.struct("position", "column"))), lambda c: c["column"])
     col_lists = schema.schema_evolve(accepted).groupBy("fqn").agg(columns.alias("columns"))

@@ -96,3 +96,16 @@ def test_bootstrap_refuses_without_force_and_keeps_previous(spark, tmp_path):
     assert len(aside) == 1 and spark.table(f"`{aside[0]}`").count() == 4
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES `{name}`").collect()}
     assert props["tablesync.cutoff_micros"] == str(int((T0 + dt.timedelta(days=1)).timestamp() * 1_000_000))
+
+
+def test_spool_load_rerun_appends_nothing(spark, small, tmp_path):
+    from tablesync.plans import spool
+
+    lines = spark.read.parquet(f"{small}/spool_lines.parquet")
+    out = str(tmp_path / "logs")
+    first = {r.fqn: r.rows for r in spool.load_spool(spark, lines, out).collect()}
+    spool.load_spool(spark, lines, out)
+    for fqn, rows in first.items():
+        log = spark.read.parquet(f"{out}/{spool.log_name(fqn)}")
+        assert log.count() == rows
+        assert log.where("__m_op IS NULL OR __tx_lsn IS NULL").count() == 0
