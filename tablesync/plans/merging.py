@@ -41,9 +41,11 @@ def log_window(spark: SparkSession, root: str, lo="2025-01-20 00:00", hi="2025-0
     The log is appended to a commit-date partitioned copy first, so the window
     prunes partitions at planning time rather than filtering every row.
     """
-    from tablesync.plans.logs import append_log
+    from tablesync.plans.logs import append_log, read_log
 
-    log = append_log(spark, _log(spark, root), work_dir(spark, "log"))
+    path = work_dir(spark, "log")
+    append_log(spark, _log(spark, root), path)
+    log = read_log(spark, path)
     return cl.log_window(log, lo, hi).drop(cl.COMMIT_DATE)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from tablesync.operators import changelog as cl
 from tablesync.operators import wal
-from tablesync.plans.logs import append_log
+from tablesync.plans.logs import append_log, read_log
 
 
 def plan_text(df) -> str:
@@ -23,7 +23,8 @@ def plan_text(df) -> str:
 @pytest.fixture(scope="module")
 def day_log(spark, small, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("log") / "log")
-    return append_log(spark, spark.read.parquet(f"{small}/loan_changes.parquet"), path)
+    append_log(spark, spark.read.parquet(f"{small}/loan_changes.parquet"), path)
+    return read_log(spark, path)
 
 
 def test_log_window_prunes_commit_date_partitions(day_log):

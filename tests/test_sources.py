@@ -59,8 +59,8 @@ def test_log_append_refuses_null_envelope_and_keeps_earlier_rows(spark, tmp_path
     good = spark.createDataFrame([("I", 1, 1, T0, 1, 1, 1, T0, 1, 1)], ENV)
     append_log(spark, good, path)
     bad = spark.createDataFrame([("I", None, 2, T0, 1, 1, 2, T0, 2, 2)], ENV)
-    with pytest.raises(Exception):
-        append_log(spark, bad, path).collect()
+    with pytest.raises(Exception, match="NULL envelope"):
+        append_log(spark, bad, path)
     log = spark.read.parquet(path)
     assert [r.id for r in log.collect()] == [1]
     assert "__tx_commit_date" in log.columns
