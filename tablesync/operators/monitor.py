@@ -49,8 +49,10 @@ def late_events(events: DataFrame, run_delay: dt.timedelta = dt.timedelta(hours=
     midnight = F.date_trunc("day", ts)
     due_day = F.when(ts == midnight, midnight).otherwise(midnight + F.expr("INTERVAL 1 DAY"))
     due = due_day + F.make_dt_interval(F.lit(0), F.lit(int(run_delay.total_seconds() // 3600)), F.lit(0), F.lit(0))
-    ev = events.dropDuplicates(list(cl.EVENT_IDENTITY)).withColumn("due_run", due)
-    late = ev.where(F.col("__m_send_ts") > F.col("due_run"))
+    # Copies are identical, so lateness is decided before removing them: only
+    # the (few) late events are shuffled.
+    late = events.withColumn("due_run", due).where(F.col("__m_send_ts") > F.col("due_run"))
+    late = late.dropDuplicates(list(cl.EVENT_IDENTITY))
     delay = F.floor((F.unix_micros("__m_send_ts") - F.unix_micros("due_run")) / F.lit(1_000_000)).cast("bigint")
     return late.select(
         *cl.EVENT_IDENTITY,
