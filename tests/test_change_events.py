@@ -89,3 +89,22 @@ def test_ordinals_do_not_depend_on_bucket_size(decoded, bucket):
     got = {(r.seq, r["__m_ord"], r["__tx_id"]) for r in wal.attach_transactions(decoded, bucket_size=bucket).collect()}
     assert got == expected
     assert {(s, o) for s, o, t in got if t == 3} == {(9, 1), (10, 2), (11, 3), (12, 4)}
+
+
+def test_cells_typed_by_relation(spark):
+    from decimal import Decimal
+
+    from tablesync.streaming.capture import typed_by_relation
+
+    schema = (
+        "__m_op string, __m_ord bigint, __m_lsn bigint, __m_send_ts timestamp, __m_size bigint, __m_wal_end bigint, "
+        "__tx_lsn bigint, __tx_commit_ts timestamp, __tx_id bigint, cells map<string,string>, unchanged array<string>"
+    )
+    t = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    cells = {"flag": "f", "money": "12.34", "ratio": "0.30000000000000004", "note": None}
+    df = spark.createDataFrame([("U", 1, 1, t, 1, 1, 1, t, 1, cells, ["blob"])], schema)
+    cols = [("flag", "boolean"), ("money", "numeric(10,2)"), ("ratio", "double precision"), ("note", "text"), ("blob", "text")]
+    row = typed_by_relation(df, cols).first()
+    assert row.flag is False and row.money == Decimal("12.34") and row.ratio == 0.30000000000000004
+    assert row.note is None and row.blob is None and row["__m_unchanged"] == ["blob"]
+    assert dict(typed_by_relation(df, cols).dtypes)["money"] == "decimal(10,2)"
