@@ -165,3 +165,12 @@ def test_daily_run_then_rerun_changes_nothing(spark, small, tmp_path):
     again, _ = run_daily_merge(spark, new_control, keys, {name: log}, {name: store}, cutoff)
     assert {r.table: r.action for r in again.collect()}["loan"] == "up_to_date"
     assert store.current().version == version
+
+
+def test_state_from_snapshot_equals_full_replay(spark, small):
+    log = spark.read.parquet(f"{small}/loan_changes.parquet")
+    snap_at, at = "2025-01-25 00:00", "2025-02-20 00:00"
+    snapshot = cl.state_as_of(log, ["id"], snap_at)
+    got = mg.state_from_snapshot(snapshot, snap_at, log, ["id"], at)
+    expected = cl.state_as_of(log, ["id"], at)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
