@@ -189,3 +189,14 @@ def replica_partition_audit(spark: SparkSession, root: str, c1="2025-01-20 00:00
     store = _replica_at(spark, log, c1, "loan-audit")
     mg.merge_into_store(store, log, LOAN_KEYS, c1, c2)
     return partition_audit(store)
+
+
+def snapshot_replay(spark: SparkSession, root: str, snapshot_at="2025-01-20 00:00", at="2025-02-15 00:00") -> DataFrame:
+    """The loan table at ``at`` from a snapshot taken at ``snapshot_at`` plus the log after it.
+
+    The snapshot is materialized like a bootstrapped replica (its state at
+    ``snapshot_at``); only the log window after its cutoff is replayed on top.
+    """
+    log = _log(spark, root)
+    store = _replica_at(spark, log, snapshot_at, "loan-snapshot")
+    return mg.state_from_snapshot(store.read(), store.cutoff(), log, LOAN_KEYS, at)
