@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablesync.plans.logs import append_log
 from tablesync.plans.snapshot import bootstrap_replica

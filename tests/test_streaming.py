@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tablesync.operators import changelog as cl
 from tablesync.operators import wal
