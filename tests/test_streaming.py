@@ -106,3 +106,12 @@ def test_lag_stream_matches_batch(spark, small, tmp_path):
     got = monitor.lag_stream(spark, str(src), schema, str(tmp_path / "lag"), watermark="3650 days")
     expected = batch_monitor.replication_lag(spark.read.parquet(f"{small}/loan_changes.parquet"))
     assert rows_of(got.collect()) == rows_of(expected.collect())
+
+
+def test_arrival_report_flags_gaps_and_out_of_order(spark):
+    batch = spark.createDataFrame([("a", 5), ("a", 6), ("a", 9), ("a", 3), ("b", 1)], "stream string, seq bigint")
+    previous = spark.createDataFrame([("a", 4)], "stream string, max_seq bigint")
+    got = {(r.stream, r.kind, r.gap_from, r.gap_to) for r in ingest.arrival_report(batch, previous).collect()}
+    assert got == {("a", "gap", 7, 8), ("a", "out_of_order", 3, 3)}
+    first = {(r.stream, r.kind, r.gap_from, r.gap_to) for r in ingest.arrival_report(batch, None).collect()}
+    assert first == {("a", "gap", 1, 2), ("a", "gap", 4, 4), ("a", "gap", 7, 8)}
