@@ -9,11 +9,10 @@ two languages lie within a narrow margin, the text is rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import lru_cache
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -78,36 +77,32 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...], level: int) -> lis
     return out
 
 
-def identify_languages(
-    docs: DataFrame,
-    dictionaries: Mapping[str, bytes],
-    margin: float = 0.001,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    level: int = 6,
-) -> DataFrame:
-    """(id, lang_pred, score, rejected) for every row's whole text, in lower case.
+def language(text: Column, dictionaries: Mapping[str, bytes], margin: float = 0.001, level: int = 6) -> Column:
+    """Struct (lang_pred, score, rejected) for a column of whole texts, taken in lower case.
 
     lang_pred is the language whose dictionary compresses the text best (the
     first in ``dictionaries`` of equals), ``und`` for a text that is NULL or has
     no letter, or if no language was learned. score (0 to 1) is 0 where the best
-    two compress alike and 1 where the runner-up needs half as many
-    bytes again. rejected marks ``und`` and texts whose runner-up needs less than
-    ``margin`` (a share) more bytes. Other columns are not looked at.
+    two compress alike and 1 where the runner-up needs half as many bytes again.
+    rejected marks ``und`` and texts whose runner-up needs less than ``margin`` (a
+    share) more bytes.
     """
     learned = tuple(dictionaries.items())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("lang_pred string, score double, rejected boolean")
+    def classify(texts: pd.Series) -> pd.DataFrame:
         compressors = _compressors(learned, level)
-        for batch in batches:
-            rows = [_classify(text.as_py(), compressors, margin) for text in pc.fill_null(batch.column("text"), "")]
-            if rows:
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.float64(), pa.bool_()))]
-                yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], names=["id", "lang_pred", "score", "rejected"])
-
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, lang_pred string, score double, rejected boolean").withColumnRenamed("id", id_column)
+        return pd.DataFrame([_classify(t, compressors, margin) for t in texts], columns=["lang_pred", "score", "rejected"])
+
+    return classify(F.coalesce(text, F.lit("")))
+
+
+def identify_languages(
+    docs: DataFrame, dictionaries: Mapping[str, bytes], id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
+    """(id, lang_pred, score, rejected) for every row's whole text (see ``language``). Other columns are not looked at."""
+    found = language(F.col(text_column), dictionaries, **options)
+    return docs.select(F.col(id_column), found.alias("found")).select(id_column, "found.*")
 
 
 def _classify(text: str, compressors: list, margin: float) -> tuple[str, float, bool]:

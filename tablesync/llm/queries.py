@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, languages, licenses, near_duplicates, token_counts, topk, warc
+from tablesync.llm import bpe, contamination, languages, licenses, lines, near_duplicates, passages, token_counts, topk, warc
 from tablesync.session import work_dir
 
 
@@ -77,3 +77,19 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 85 per cent or more."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), width=3, percent=85)
+
+
+def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the passages of 35 words or more that repeat anywhere."""
+    found = passages.repeated_passages(_table(spark, root, "documents"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without lines that a similar line elsewhere already gives."""
+    return lines.dedup_lines(_table(spark, root, "documents")).select("doc_id", "text", "n_removed")
+
+
+def document_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that documents hold, with their places and overlaps."""
+    return contamination.find_overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tablesync.session import cut_lineage
 
-#: Rows of a few short columns that a broadcast may hold (some tens of megabytes).
-BROADCAST_ROWS = 500_000
+#: 8-byte values that a broadcast may hold (some tens of megabytes).
+BROADCAST_VALUES = 4_000_000
 
 
-def counted_side(side: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``side`` materialized, with a broadcast hint if it has at most ``rows`` rows.
+def counted_side(side: DataFrame, values: int = BROADCAST_VALUES) -> DataFrame:
+    """``side`` materialized, with a broadcast hint if it holds at most ``values`` values.
 
-    A larger side is left to a shuffled join. Only for rows of short columns.
+    Columns count one value a row, arrays their length (short strings count as one
+    too). A larger side is left to a shuffled join.
     """
     held = cut_lineage(side)
-    return F.broadcast(held) if held.count() <= rows else held
+    arrays = [F.coalesce(F.size(name), F.lit(0)) for name, kind in side.dtypes if kind.startswith("array")]
+    size = held.agg(F.sum(sum(arrays, F.lit(len(side.columns) - len(arrays))).cast("long"))).first()[0]
+    return F.broadcast(held) if (size or 0) <= values else held
