@@ -40,7 +40,7 @@ class MergeReplay:
     def rank(self, pair: tuple[int, int]) -> int | None:
         """Rank of the token that joins ``pair``, if the vocabulary has it."""
         if pair not in self.pairs:
-            if len(self.pairs) > 2_000_000:
+            if len(self.pairs) > 300_000:
                 self.pairs.clear()
             self.pairs[pair] = self.ranks.get(self.tokens[pair[0]] + self.tokens[pair[1]])
         return self.pairs[pair]

@@ -127,7 +127,7 @@ def _places(docs: DataFrame, least: int) -> DataFrame:
 
 
 def _texts(docs: DataFrame, least: int) -> DataFrame:
-    """(node, line) with the text of every line of ``docs``, once a block."""
+    """(node, content) with the text of every line of ``docs``, once a block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,26 +135,21 @@ def _texts(docs: DataFrame, least: int) -> DataFrame:
                 lines, whole = _Lines(data, offsets, least), data.tobytes()
                 nodes, chosen = np.unique(lines.hashes, return_index=True)
                 texts = [whole[a:b] for a, b in zip(lines.starts[chosen].tolist(), lines.ends[chosen].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(texts, pa.string())], names=["node", "line"])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(texts, pa.string())], names=["node", "content"])
 
-    return docs.select("text").mapInArrow(run, "node long, line string")
+    return docs.select("text").mapInArrow(run, "node long, content string")
 
 
-def _similar(percent: int):
-    """Keeps the pairs whose lines' shingle sets have at least ``percent`` in common."""
-
-    def shingles(text: str) -> set[str]:
-        return {text[i : i + SHINGLE] for i in range(max(1, len(text) - SHINGLE + 1))}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                p, q = shingles(x), shingles(y)
-                keep.append(100 * len(p & q) >= percent * len(p | q))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return run
+def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of each line's character shingles, end to end, and their bounds."""
+    sets = []
+    for line in lines.to_pylist():
+        data = np.frombuffer(line.encode(), np.uint8)
+        places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        first = np.arange(max(1, len(places) - SHINGLE))
+        last = np.minimum(first + SHINGLE, len(places) - 1)
+        sets.append(np.unique(span_hash(running_hash(data), places[first], places[last])))
+    return np.concatenate(sets), np.concatenate(([0], np.cumsum([len(s) for s in sets])))
 
 
 def dedup_lines(
@@ -178,21 +173,11 @@ def dedup_lines(
     """
     source = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     members = cut_lineage(_shared(_bands(source, least, bands, rows)))
-    wanted = counted_side(members.select("node").distinct())
-    texts = cut_lineage(_texts(source, least).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        left, right = (texts.select(F.col("node").alias(n), F.col("line").alias(t)) for n, t in (("a", "x"), ("b", "y")))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
-
-    roots = linked_components(members.withColumn("size", F.lit(1)), confirm)
+    roots = linked_components(members, _texts(source, least), _shingles, percent)
     places = cut_lineage(_places(source, least))
     first = F.min(F.struct("id", "line", "key"))
     nodes = places.groupBy("node").agg(first.alias("first"), F.count("*").alias("n"))
-    if roots is not None:
-        nodes = nodes.join(roots, "node", "left").withColumn("linked", F.col("root").isNotNull())
-    else:
-        nodes = nodes.withColumns({"root": F.lit(None).cast("long"), "linked": F.lit(False)})
+    nodes = nodes.join(roots, "node", "left").withColumn("linked", F.col("root").isNotNull())
     several = cut_lineage(nodes.where("n > 1 or linked").withColumn("root", F.coalesce("root", "node")))
     kept = several.groupBy("root").agg(F.min("first").alias("kept"))
     group = several.select("node", "root").join(kept, "root").select("node", "kept")

@@ -1,81 +1,84 @@
 """From hash buckets to connected components of confirmed links.
 
-Rows that share a bucket are candidates. Linking each member of a bucket to every
-other would give a number of pairs that grows with the square of the bucket.
-Instead every member is first compared with one hub of its bucket, and the
-confirmed links form components. Only pairs that these do not join yet are
-compared after that, so no link that could change a component is left out.
+Rows that share a bucket are candidates. Buckets that overlap form clusters, and a
+cluster's full contents are compared inside tasks, each pair by the exact size of its
+intersection. A task returns no more links than it needs to join what belongs
+together, so their number grows with the rows and not with the pairs. A large
+cluster is cut into blocks, and every two blocks meet in a task of their own, which
+bounds a task's memory and leaves out no pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import components
-from tablesync.session import cut_lineage
+from tablesync.llm.sizes import counted_side
 
-#: Rounds in which every open bucket gets a new hub before its open pairs are compared one by one.
-HUB_ROUNDS = 3
+BLOCK_ROWS = 500
+_COLUMNS = 2048
 
 
-def linked_components(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], fits: str = "true") -> DataFrame:
+def linked_components(
+    members: DataFrame, contents: DataFrame, sets: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], percent: int
+) -> DataFrame:
     """(node, root) of every node with a confirmed link; root is the smallest node of its component.
 
-    ``members`` has (bucket, node, size) rows. ``confirm`` takes distinct (a, b)
-    pairs and returns those that are links. ``fits`` is a condition on the sizes
-    ``x`` and ``y`` of a pair without which it cannot be a link.
+    ``members`` has (bucket, node) rows and ``contents`` (node, content); a node that
+    stands there repeatedly is taken with one of its contents. ``sets`` turns a
+    column of contents into sorted distinct 64-bit elements, end to end, and their
+    bounds. Two nodes are linked if 100 * |A and B| >= ``percent`` * |A or B|.
     """
-    members = cut_lineage(members)
-    links, roots, tested = None, None, None
-    for turn in range(HUB_ROUNDS + 1):
-        open_members = members if roots is None else _open(members, roots)
-        pairs = _with_hub(open_members, turn, fits) if turn < HUB_ROUNDS else _all_open(open_members, fits)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs)
-        if pairs.isEmpty():
-            if turn < HUB_ROUNDS:
-                continue
-            break
-        found = cut_lineage(confirm(pairs))
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        if roots is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            roots = components(links)
-    return roots
+    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    near = members.join(hubs, "bucket").where("node <> hub").select("hub", "node").distinct()
+    clusters = components(near).withColumnRenamed("root", "cluster")
 
-
-def _open(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members of buckets that hold more than one component, with their component."""
-    placed = (
-        members.select("bucket", "node", "size")
-        .join(roots, "node", "left")
-        .select("bucket", "node", "size", F.coalesce("root", "node").alias("root"))
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    placed = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")), "cluster").select(
+        "cluster", "node", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
     )
-    several = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return placed.join(several.select("bucket"), "bucket", "left_semi")
-
-
-def _pair(left: str, right: str) -> list:
-    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
-
-
-def _with_hub(members: DataFrame, turn: int, fits: str) -> DataFrame:
-    """Each member with its bucket's hub: the node with the smallest hash in this turn."""
-    own = members.withColumn("root", F.col("root") if "root" in members.columns else F.col("node"))
-    rank = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
-    order = F.struct(rank.alias("rank"), "node", "size", "root")
-    hubs = own.groupBy("bucket").agg(F.min(order).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    met = own.join(hubs, "bucket").where("node <> hub.node and root <> hub.root")
-    met = met.withColumns({"x": F.col("size"), "y": F.col("hub.size"), "other": F.col("hub.node")}).where(fits)
-    return met.select(*_pair("node", "other")).distinct()
-
-
-def _all_open(members: DataFrame, fits: str) -> DataFrame:
-    """Every pair of nodes that share a bucket but no component."""
-    left = members.select("bucket", F.col("node").alias("p"), F.col("size").alias("x"), F.col("root").alias("r"))
-    right = members.select("bucket", F.col("node").alias("q"), F.col("size").alias("y"), F.col("root").alias("s"))
-    return left.join(right, "bucket").where("r < s").where(fits).select(*_pair("p", "q")).distinct()
+    cells = placed.select("node", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    held = contents.join(counted_side(clusters.select("node")), "node", "left_semi").dropDuplicates(["node"])
+
+    def compare(cell: pa.Table) -> pa.Table:
+        nodes = cell.column("node").to_numpy()
+        values, bounds = sets(cell.column("content").combine_chunks())
+        roots = _joined(values, bounds, percent)
+        moved = np.flatnonzero(roots != np.arange(len(roots)))
+        return pa.table({"a": nodes[moved], "b": nodes[roots[moved]]})
+
+    kind = members.schema["node"].dataType.simpleString()
+    links = cells.join(held, "node").groupBy("cluster", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+    return components(links)
+
+
+def _joined(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first set that links lead to, itself included."""
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, element, counts = np.unique(values, return_inverse=True, return_counts=True)
+    shared = counts[element] > 1
+    owner, element = owner[shared], np.unique(element[shared], return_inverse=True)[1]
+    order = np.argsort(element, kind="stable")
+    owner, element = owner[order], element[order]
+    common = np.zeros((len(sizes), len(sizes)), np.float32)
+    for first in range(0, int(element[-1]) + 1 if len(element) else 0, _COLUMNS):
+        a, b = np.searchsorted(element, (first, first + _COLUMNS))
+        held = np.zeros((len(sizes), _COLUMNS), np.float32)
+        held[owner[a:b], element[a:b] - first] = 1
+        common += held @ held.T
+    total = sizes[:, None] + sizes[None, :] - common
+    linked = (100 * common >= percent * total) & (common > 0)
+    np.fill_diagonal(linked, True)
+    roots = np.arange(len(sizes))
+    while True:
+        lower = np.where(linked, roots, len(sizes)).min(axis=1)
+        lower = lower[lower]
+        if np.array_equal(lower, roots):
+            return roots
+        roots = lower

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.arrays import NOT_SPACE, combine, lower_ascii, mix, ragged, running_hash, span_hash, text_blocks, word_spans
 from tablesync.llm.links import linked_components
-from tablesync.llm.sizes import counted_side
 from tablesync.session import cut_lineage
 
 _U = np.uint64
@@ -82,18 +81,6 @@ def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, size long, low long, high long, bands array<long>")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """(id, hashes) with the full shingle set of every row."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, offsets in text_blocks(batch, "text"):
-                hashes, bounds = shingle_sets(data, offsets, width)
-                yield pa.RecordBatch.from_arrays([part.column("id"), ragged(hashes.view(np.int64), bounds, pa.int64())], names=["id", "hashes"])
-
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, hashes array<long>")
-
-
 def near_duplicates(
     docs: DataFrame,
     width: int = 5,
@@ -117,25 +104,17 @@ def near_duplicates(
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = cut_lineage(_signatures(source, width, bands, rows))
     named = signed.where("size > 0 and id is not null")
-    classes = named.groupBy("low", "high").agg(F.min("id").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands"))
-    classes = cut_lineage(classes)
-    members = classes.select("node", "size", F.posexplode("bands").alias("band", "hash")).select(F.xxhash64("band", "hash").alias("bucket"), "node", "size")
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = _sets(source.join(counted_side(nodes), "id", "left_semi"), width).dropDuplicates(["id"])
-        sets = cut_lineage(sets)
-        both = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("left")), "a").join(
-            sets.select(F.col("id").alias("b"), F.col("hashes").alias("right")), "b"
-        )
-        common = F.size(F.array_intersect("left", "right"))
-        sized = both.select("a", "b", common.alias("common"), (F.size("left") + F.size("right")).alias("total"))
-        return sized.where(f"100 * common >= {percent} * (total - common)").select("a", "b")
-
-    roots = linked_components(members, confirm, f"100 * least(x, y) >= {percent} * greatest(x, y)")
-    placed = classes.select("low", "high", "node")
-    if roots is not None:
-        placed = placed.join(roots, "node", "left").select("low", "high", F.coalesce("root", "node").alias("node"))
+    classes = named.groupBy("low", "high").agg(F.min("id").alias("node"))
+    firsts = named.join(classes.select(F.col("node").alias("id"), "low", "high"), ["id", "low", "high"], "left_semi")
+    members = firsts.select(F.col("id").alias("node"), F.posexplode("bands").alias("band", "hash")).select(F.xxhash64("band", "hash").alias("bucket"), "node")
+
+    def sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ((_, data, offsets),) = text_blocks(pa.record_batch({"text": texts}), "text", max_bytes=1 << 62)
+        return shingle_sets(data, offsets, width)
+
+    texts = source.select(F.col("id").alias("node"), F.col("text").alias("content"))
+    roots = linked_components(members, texts, sets, percent)
+    placed = classes.join(roots, "node", "left").select("low", "high", F.coalesce("root", "node").alias("node"))
     joined = signed.join(placed, ["low", "high"], "left")
     component = F.when(F.col("size") > 0, F.coalesce("node", "id")).otherwise(F.col("id"))
     return joined.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), component.alias("component_id")).withColumn(
