@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
@@ -129,3 +129,29 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 def ragged(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     """A list column whose row i holds ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values, kind))
+
+
+def distinct_by_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values of each row of a ragged array, end to end, and their bounds."""
+    rows = []
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        own = np.sort(values[a:b])
+        rows.append(own[np.concatenate(([True], own[1:] != own[:-1]))] if b > a else own)
+    return np.concatenate(rows or [values[:0]]), np.concatenate(([0], np.cumsum([len(r) for r in rows], dtype=np.int64)))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by the integer ``column``, cut anew so that none ends within a group of equal values."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch.column(column).to_numpy()
+        cut = int(np.searchsorted(values, values[-1]))
+        if cut or (held and held[-1].column(column)[0].as_py() != values[0]):
+            if done := [b for b in (*held, batch.slice(0, cut)) if len(b)]:
+                yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.arrays import byte_table, mix, running_hash, span_hash, text_blocks, word_spans
+from tablesync.llm.arrays import byte_table, distinct_by_row, mix, running_hash, span_hash, text_blocks, word_spans
 from tablesync.llm.links import linked_components
 from tablesync.llm.sizes import counted_side
 from tablesync.session import cut_lineage
@@ -28,6 +28,15 @@ _EMPTY = np.uint32(0xFFFFFFFF)
 SHINGLE = 8
 
 
+def _shingle_hashes(sums: np.ndarray, characters: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, hash) of every shingle of the lines that reach from character ``low`` to ``high``; a short line is one."""
+    counts = np.maximum(high - low - SHINGLE + 1, 1)
+    line = np.repeat(np.arange(len(low)), counts)
+    first = np.arange(len(line)) + np.repeat(low - np.cumsum(counts) + counts, counts)
+    last = np.minimum(first + SHINGLE, np.repeat(high, counts))
+    return line, span_hash(sums, characters[first], characters[last])
+
+
 class _Lines:
     """The lines of a block of texts that are long enough: spans, hashes, text and line numbers."""
 
@@ -46,11 +55,7 @@ class _Lines:
     def signatures(self, chosen: np.ndarray, bins: int) -> np.ndarray:
         """(lines, bins) smallest shingle hash of each bin; an empty bin borrows from another."""
         low, high = self.low[chosen], self.high[chosen]
-        counts = np.maximum(high - low - SHINGLE + 1, 1)
-        line = np.repeat(np.arange(len(chosen)), counts)
-        first = low[line] + np.arange(len(line)) - np.repeat(np.cumsum(counts) - counts, counts)
-        last = np.minimum(first + SHINGLE, high[line])
-        hashes = span_hash(self.sums, self.characters[first], self.characters[last])
+        line, hashes = _shingle_hashes(self.sums, self.characters, low, high)
         signature = np.full(len(chosen) * bins, _EMPTY)
         place = line * bins + ((hashes >> _U(32)) * _U(bins) >> _U(32)).astype(np.int64)
         np.minimum.at(signature, place, hashes.astype(np.uint32) >> np.uint32(1))
@@ -142,14 +147,11 @@ def _texts(docs: DataFrame, least: int) -> DataFrame:
 
 def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct hashes of each line's character shingles, end to end, and their bounds."""
-    sets = []
-    for line in lines.to_pylist():
-        data = np.frombuffer(line.encode(), np.uint8)
-        places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        first = np.arange(max(1, len(places) - SHINGLE))
-        last = np.minimum(first + SHINGLE, len(places) - 1)
-        sets.append(np.unique(span_hash(running_hash(data), places[first], places[last])))
-    return np.concatenate(sets), np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+    ((_, data, offsets),) = text_blocks(pa.record_batch({"text": lines}), "text", max_bytes=1 << 62)
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    at = np.searchsorted(characters, offsets)
+    line, hashes = _shingle_hashes(running_hash(data), characters, at[:-1], at[1:])
+    return distinct_by_row(hashes, np.searchsorted(line, np.arange(len(lines) + 1)))
 
 
 def dedup_lines(

@@ -10,13 +10,14 @@ bounds a task's memory and leaves out no pair.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.llm.arrays import whole_groups
 from tablesync.llm.components import components
 from tablesync.llm.sizes import counted_side
 
@@ -42,24 +43,31 @@ def linked_components(
     placed = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")), "cluster").select(
         "cluster", "node", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
     )
-    cells = placed.select("node", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    cell = F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))
+    cells = placed.select("node", cell.alias("cell"))
     held = contents.join(counted_side(clusters.select("node")), "node", "left_semi").dropDuplicates(["node"])
 
-    def compare(cell: pa.Table) -> pa.Table:
-        nodes = cell.column("node").to_numpy()
-        values, bounds = sets(cell.column("content").combine_chunks())
-        roots = _joined(values, bounds, percent)
-        moved = np.flatnonzero(roots != np.arange(len(roots)))
-        return pa.table({"a": nodes[moved], "b": nodes[roots[moved]]})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "cell"):
+            cell, nodes = batch.column("cell").to_numpy(), batch.column("node").to_numpy()
+            values, bounds = sets(batch.column("content"))
+            cuts = np.concatenate(([0], np.flatnonzero(np.diff(cell)) + 1, [len(cell)])).tolist()
+            roots = [a + _joined(values[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], percent) for a, b in zip(cuts, cuts[1:])]
+            first = np.concatenate(roots)
+            moved = np.flatnonzero(first != np.arange(len(first)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[first[moved]])], names=["a", "b"])
 
     kind = members.schema["node"].dataType.simpleString()
-    links = cells.join(held, "node").groupBy("cluster", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
-    return components(links)
+    met = cells.join(held, "node").repartition("cell").sortWithinPartitions("cell")
+    return components(met.mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
 def _joined(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     """For each set the first set that links lead to, itself included."""
     sizes = np.diff(bounds)
+    if len(sizes) == 2:
+        common = len(np.intersect1d(values[: bounds[1]], values[bounds[1] :], assume_unique=True))
+        return np.array([0, 0 if common and 100 * common >= percent * (len(values) - common) else 1])
     owner = np.repeat(np.arange(len(sizes)), sizes)
     _, element, counts = np.unique(values, return_inverse=True, return_counts=True)
     shared = counts[element] > 1
