@@ -131,23 +131,26 @@ def decode_frames(frames: DataFrame) -> DataFrame:
 def attach_transactions(decoded: DataFrame, bucket_size: int = SEQ_BUCKET) -> DataFrame:
     """Change frames inside a transaction, with ``__tx_lsn``, ``__tx_commit_ts``, ``__tx_id``, ``__m_ord``.
 
-    A Begin opens a transaction (replacing an open one), a Commit closes it.
+    A transaction spans a Begin to the next Commit with no Begin between;
+    changes after a Begin that never commits are dropped.
     The ordinal counts I, U, D and T frames from 1 within the transaction.
     One light bucketed scan over ``seq`` (no payloads) carries the last
-    Begin/Commit forward and counts change frames since it.
+    Begin/Commit forward and the next one backward, and counts change frames
+    since the last.
     """
     light = decoded.select(*FRAME_KEY, "tag", "final_lsn", "commit_ts", "xid")
     is_marker = F.col("tag").isin("B", "C")
     marker = F.when(is_marker, F.struct("tag", "final_lsn", "commit_ts", "xid"))
     carried = ordered.scan(
-        light.withColumn("__mk", marker),
+        light.withColumns({"__mk": marker, "__end": F.when(is_marker, F.col("tag"))}),
         ["stream"],
         ["seq"],
         seq_bucket(bucket_size),
         forward={"__m": "__mk"},
+        backward={"__next": "__end"},
         segments={"__m_ord": (F.col("tag").isin(*CHANGE_TAGS), is_marker)},
     )
-    inside = carried.where(F.col("tag").isin(*CHANGE_TAGS) & (F.col("__m.tag") == "B"))
+    inside = carried.where(F.col("tag").isin(*CHANGE_TAGS) & (F.col("__m.tag") == "B") & (F.col("__next") == "C"))
     return inside.select(
         *FRAME_KEY,
         F.col("__m.final_lsn").alias("__tx_lsn"),
@@ -228,8 +231,11 @@ def attach_relations(decoded: DataFrame, bucket_size: int = SEQ_BUCKET) -> DataF
 
 
 def named_cells(names: Column, cells: Column) -> tuple[Column, Column]:
-    """(map name -> text for ``n``/``t`` cells, names of ``u`` cells in order)."""
-    pairs = F.arrays_zip(names.alias("name"), cells.alias("cell"))
+    """(map name -> text for ``n``/``t`` cells, names of ``u`` cells in order).
+
+    Cells beyond the relation's columns, as after a lost Relation frame, have no name and are left out.
+    """
+    pairs = F.filter(F.arrays_zip(names.alias("name"), cells.alias("cell")), lambda p: p["name"].isNotNull() & p["cell"].isNotNull())
     sent = F.filter(pairs, lambda p: p["cell"]["kind"] != "u")
     mapping = F.map_from_entries(F.transform(sent, lambda p: F.struct(p["name"], p["cell"]["value"])))
     unchanged = F.transform(F.filter(pairs, lambda p: p["cell"]["kind"] == "u"), lambda p: p["name"])
@@ -372,12 +378,14 @@ def unchanged_fill(events: DataFrame, key: str = "id", bucket_seconds: int = 360
         *FRAME_KEY, "fqn", "__key", "__tx_commit_ts", "__tx_id", "__m_ord", "__rank",
         F.explode(F.map_entries(F.map_filter("cells", lambda k, v: v.isNotNull()))).alias("kv"),
     ).select("*", F.col("kv.key").alias("column"), F.col("kv.value").alias("__val")).drop("kv")
-    # Distinct (relation, column) pairs are bounded by the source catalog's size.
-    sent = sent.join(F.broadcast(tracked), ["fqn", "column"])
+    sent = sent.join(tracked, ["fqn", "column"])
+    # An update may change the key, so its own before-image is looked up by frame.
+    own = sent.where("__rank = 0").select(*FRAME_KEY, "column", F.col("__val").alias("__own"))
     rows = targets.withColumn("__val", F.lit(None).cast("string")).withColumn("__t", F.lit(True)).unionByName(
         sent.withColumn("__t", F.lit(False))
     )
     order = ["__tx_commit_ts", "__tx_id", "__m_ord", "__rank", "__t"]
     bucket = F.floor(F.unix_seconds("__tx_commit_ts") / F.lit(bucket_seconds))
     scanned = ordered.scan(rows, ["fqn", "__key", "column"], order, bucket, previous={"value": "__val"})
-    return scanned.where(F.col("__t")).select(*FRAME_KEY, F.col("__key").alias(key), "column", "value")
+    found = scanned.where(F.col("__t")).join(own, [*FRAME_KEY, "column"], "left")
+    return found.select(*FRAME_KEY, F.col("__key").alias(key), "column", F.coalesce("__own", "value").alias("value"))

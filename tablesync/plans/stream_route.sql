@@ -8,4 +8,3 @@ SELECT DISTINCT json_extract_string(value, '$.__tb.fqn') AS fqn,
          || split_part(json_extract_string(value, '$.__tb.fqn'), '.', 3) AS log_name,
        CAST(json_extract_string(value, '$.__tx_commit_ts') AS TIMESTAMPTZ) AS __tx_commit_ts
 FROM spool_lines
-WHERE octet_length(encode(value)) <= 8000000

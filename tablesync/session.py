@@ -16,8 +16,9 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When the session names none (a laptop or a unit test), a private folder is
-    created and registered as the checkpoint folder, so later calls agree.
+    When a local session names none (a laptop or a unit test), a private folder is
+    created and registered as the checkpoint folder, so later calls agree. On a
+    cluster that would be another folder on each machine, so it is an error there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -25,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="tablesync-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -32,7 +32,7 @@ def merge_batch(out: str, keys: Sequence[str], partition_col: str | None, cluste
         span = batch.agg(F.min(cl.COMMIT_TS).alias("lo"), F.max(cl.COMMIT_TS).alias("hi")).first()
         if span.lo is not None:
             append_log(spark, batch, f"{out}/log")
-            log = read_log(spark, f"{out}/log").drop(cl.COMMIT_DATE)
+            log = read_log(spark, f"{out}/log")
             store = ReplicaStore(spark, f"{out}/replica", partition_col, cluster_cols)
             cutoff = store.cutoff()
             lo = cl.collected_instant(span.lo) - dt.timedelta(microseconds=1)

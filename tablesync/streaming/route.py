@@ -19,7 +19,7 @@ def log_name(fqn: str) -> str:
     return f"log__{db}.{sch}__{table}"
 
 
-def route_batch(out: str, limit: int = spool.MAX_ROW_BYTES):
+def route_batch(out: str):
     """``foreachBatch`` handler: split by ``__tb.fqn`` and append each part to its own log.
 
     Each log is typed by the newest descriptor seen for its table (columns it
@@ -32,8 +32,7 @@ def route_batch(out: str, limit: int = spool.MAX_ROW_BYTES):
         spark = batch.sparkSession
         if committed(spark, out, batch_id):
             return
-        parsed = spool.parse_envelope(batch).where(F.octet_length("value") <= limit)
-        parsed = parsed.dropDuplicates(["fqn", *cl.EVENT_IDENTITY]).persist()
+        parsed = spool.parse_envelope(batch).dropDuplicates(["fqn", *cl.EVENT_IDENTITY]).persist()
         for row in schema.latest_schema(parsed).collect():
             path = f"{out}/logs/{log_name(row.fqn)}"
             part = spool.typed_data(parsed.where(F.col("fqn") == row.fqn), list(zip(row.columns, row.dtypes)))

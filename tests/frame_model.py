@@ -91,24 +91,24 @@ def parse(payload: bytes) -> dict | None:
 
 
 def transactions(frames: list[tuple[str, int, bytes]]) -> dict[tuple[str, int], tuple]:
-    """(stream, seq) -> (tx_lsn, commit_ts, xid, ord) for change frames inside a transaction."""
+    """(stream, seq) -> (tx_lsn, commit_ts, xid, ord) for change frames between a Begin and its Commit."""
     out = {}
     by_stream: dict[str, list] = {}
     for stream, seq, payload in frames:
         by_stream.setdefault(stream, []).append((seq, payload))
     for stream, items in by_stream.items():
-        begin, ordinal = None, 0
+        begin, waiting = None, {}
         for seq, payload in sorted(items):
             msg = parse(payload)
             if msg is None:
                 continue
             if msg["tag"] == "B":
-                begin, ordinal = msg, 0
+                begin, waiting = msg, {}
             elif msg["tag"] == "C":
-                begin = None
+                out |= waiting
+                begin, waiting = None, {}
             elif msg["tag"] in ("I", "U", "D", "T") and begin is not None:
-                ordinal += 1
-                out[(stream, seq)] = (begin["final_lsn"], begin["commit_ts"], begin["xid"], ordinal)
+                waiting[(stream, seq)] = (begin["final_lsn"], begin["commit_ts"], begin["xid"], len(waiting) + 1)
     return out
 
 
