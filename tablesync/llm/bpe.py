@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,8 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.bytes = [ranks[bytes([b])] for b in range(256)]
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
         self.pairs: dict[tuple[int, int], int | None] = {}
 
     def rank(self, pair: tuple[int, int]) -> int | None:
@@ -51,30 +52,33 @@ class MergeReplay:
         ids = dict(zip(distinct, self.encode(distinct)))
         return [b"".join([ids[p] for p in own]) for own in pieces]
 
+    def _first_index(self, symbols: np.ndarray, raw: np.ndarray, inner: np.ndarray) -> dict[tuple[int, int], list[int]]:
+        """Places of every mergeable pair of bytes, from ``inner``, the places whose right neighbour is in the same piece."""
+        ranks = self.byte_pairs[raw[inner], raw[inner + 1]]
+        inner, ranks = inner[ranks >= 0], ranks[ranks >= 0]
+        order = np.argsort(ranks, kind="stable")
+        inner, ranks = inner[order], ranks[order]
+        groups = np.split(inner, np.flatnonzero(np.diff(ranks)) + 1) if len(inner) else []
+        return {(int(symbols[g[0]]), int(symbols[g[0] + 1])): g.tolist() for g in groups}
+
     def encode(self, pieces: list[str]) -> list[bytes]:
-        symbols: list[int] = [-1]  # -1 stands between pieces and in place of swallowed symbols
-        starts = []
-        to_id = self.bytes
-        for piece in pieces:
-            starts.append(len(symbols))
-            symbols += [to_id[b] for b in piece.encode()]
-            symbols.append(-1)
+        if not pieces:
+            return []
+        encoded = [piece.encode() for piece in pieces]
+        # -1 stands between pieces, -2 in place of a symbol that a merge swallowed.
+        ends = np.cumsum([len(e) + 1 for e in encoded])
+        filled = np.ones(int(ends[-1]) + 1, bool)
+        filled[0] = False
+        filled[ends] = False
+        raw = np.zeros(len(filled), np.int64)
+        raw[filled] = np.frombuffer(b"".join(encoded), np.uint8)
+        start = np.where(filled, self.bytes[raw], -1)
+        places = self._first_index(start, raw, np.flatnonzero(filled[:-1] & filled[1:]))
+        symbols, known, rank_of = start.tolist(), self.pairs, self.rank
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
-        places: dict[tuple[int, int], list[int]] = {}
-        queue: list[tuple[int, tuple[int, int]]] = []
-
-        def enter(pair: tuple[int, int], place: int) -> None:
-            held = places.get(pair)
-            if held is not None:
-                held.append(place)
-            elif (rank := self.rank(pair)) is not None:
-                places[pair] = [place]
-                heappush(queue, (rank, pair))
-
-        for i, pair in enumerate(zip(symbols, symbols[1:])):
-            if pair[0] >= 0 and pair[1] >= 0:
-                enter(pair, i)
+        queue = [(rank_of(pair), pair) for pair in places]
+        heapify(queue)
         while queue:
             rank, pair = heappop(queue)
             left, right = pair
@@ -85,15 +89,20 @@ class MergeReplay:
                 symbols[i], symbols[j] = rank, -2
                 after[i] = k = after[j]
                 before[k] = i
-                if symbols[k] >= 0:
-                    enter((rank, symbols[k]), i)
-                if symbols[h := before[i]] >= 0:
-                    enter((symbols[h], rank), h)
+                h = before[i]
+                for new, place in (((rank, symbols[k]), i), ((symbols[h], rank), h)):
+                    if new in places:
+                        places[new].append(place)
+                    elif new[0] >= 0 and new[1] >= 0:
+                        found = known[new] if new in known else rank_of(new)
+                        if found is not None:
+                            places[new] = [place]
+                            heappush(queue, (found, new))
         kept = np.array(symbols, np.int32)
         whole = kept[kept != -2]
         cuts = np.flatnonzero(whole == -1).tolist()
-        raw = whole.tobytes()
-        return [raw[4 * a + 4 : 4 * b] for a, b in zip(cuts, cuts[1:])]
+        packed = whole.tobytes()
+        return [packed[4 * a + 4 : 4 * b] for a, b in zip(cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=2)

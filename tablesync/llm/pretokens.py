@@ -13,7 +13,7 @@ from collections.abc import Callable, Hashable, Iterable
 import regex
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 700_000
 
 split_pieces = regex.compile(SPLIT_PATTERN).findall
 _space_after_space = re.compile(r"\s ").search

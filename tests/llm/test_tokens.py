@@ -40,3 +40,9 @@ def test_chunks_keep_the_pieces_of_the_whole_text(texts):
 
 def test_equal_neighbours_merge_from_the_left():
     assert token_counts._every_other(np.array([1, 2, 3, 7, 8, 10])).tolist() == [1, 3, 7, 10]
+
+
+def test_blocks_without_any_piece(vocabulary_folder):
+    replay = bpe.MergeReplay(bpe.read_ranks(vocabulary("byte_bpe_50k.tiktoken", vocabulary_folder)))
+    assert replay.encode_chunks([[], []]) == [b"", b""]
+    assert token_counts.MergeTable(vocabulary("byte_bpe_50k.json", vocabulary_folder)).count_chunks([[]]) == [0]
