@@ -41,6 +41,6 @@ class ChunkMemory(dict):
         """Make every chunk of ``texts`` known; ``compute`` gets the pieces of each new chunk and returns its values."""
         if len(self) > MAX_REMEMBERED:
             self.clear()
-        new = list(set().union(*texts) - self.keys())
+        new = [key for key in set().union(*texts) if key not in self]
         if new:
             self.update(zip(new, compute([split_pieces(chunk_text(key)) for key in new])))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +59,12 @@ class MergeTable:
 
     def count_chunks(self, pieces: list[list[str]]) -> list[int]:
         """Tokens of each list of pieces; a piece that several lists hold is merged once."""
-        distinct = {p: i for i, p in enumerate(dict.fromkeys(p for own in pieces for p in own))}
-        counts = self.count(list(distinct))
-        return [sum(counts[distinct[p]] for p in own) for own in pieces]
+        flat = list(chain.from_iterable(pieces))
+        distinct = dict.fromkeys(flat)
+        counts = dict(zip(distinct, self.count(list(distinct))))
+        totals = np.concatenate(([0], np.cumsum(np.fromiter(map(counts.__getitem__, flat), np.int64, len(flat)))))
+        ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))))
+        return np.diff(totals[ends]).tolist()
 
     def count(self, pieces: list[str]) -> list[int]:
         """Tokens of each piece."""
