@@ -148,10 +148,12 @@ def merge_backfill(
     """Catch up after a stop: one merge per missed day, each committed with its cutoff.
 
     Starts from the stored cutoff in the control table; a rerun resumes from
-    the replica's last committed cutoff.  Reports rows, inserts and deletes
-    per day.
+    the replica's last committed cutoff.  The missed events are laid out by
+    commit date first, so each merge reads its own days and not the whole log.
+    Reports rows, inserts and deletes per day.
     """
     from tablesync.plans.control import backfill_days
+    from tablesync.plans.logs import append_log
 
     log = _log(spark, root)
     control = read_table(spark, root, "merge_control")
@@ -160,7 +162,10 @@ def merge_backfill(
     ).select("last_cutoff_ts").first()
     start = cl.collected_instant(row.last_cutoff_ts) if row and row.last_cutoff_ts else cl.EPOCH
     store = _replica_at(spark, log, start, "loan-backfill")
-    return backfill_days(spark, store, log, LOAN_KEYS, until)
+    path = work_dir(spark, "log")
+    append_log(spark, cl.log_window(log, start, until, ops=None), path)
+    missed = spark.read.schema(cl.with_commit_date(log).schema).parquet(path)
+    return backfill_days(spark, store, missed, LOAN_KEYS, until)
 
 
 def late_events(spark: SparkSession, root: str) -> DataFrame:

@@ -173,3 +173,12 @@ def test_state_from_snapshot_equals_full_replay(spark, small):
     got = mg.state_from_snapshot(snapshot, snap_at, log, ["id"], at)
     expected = cl.state_as_of(log, ["id"], at)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_backfill_reports_each_missed_day(spark, small):
+    from tablesync.plans import merging
+
+    log = spark.read.parquet(f"{small}/loan_changes.parquet")
+    days = merging.merge_backfill(spark, small, until="2025-01-22 00:00").orderBy("cutoff").collect()
+    assert days and days[-1].replica_rows == cl.state_as_of(log, ["id"], "2025-01-22 00:00").count()
+    assert merging.merge_backfill(spark, small, until="2025-01-02 00:00").count() == 0
