@@ -389,3 +389,42 @@ def unchanged_fill(events: DataFrame, key: str = "id", bucket_seconds: int = 360
     scanned = ordered.scan(rows, ["fqn", "__key", "column"], order, bucket, previous={"value": "__val"})
     found = scanned.where(F.col("__t")).join(own, [*FRAME_KEY, "column"], "left")
     return found.select(*FRAME_KEY, F.col("__key").alias(key), "column", F.coalesce("__own", "value").alias("value"))
+
+
+def relation_guard(decoded: DataFrame) -> DataFrame:
+    """Whether capture may go on after each Relation frame: tables may only gain columns.
+
+    A column is known from the first frame of its stream and relation that lists it, with
+    that frame's type.  Each relation's known columns are gathered once (a table has few)
+    and compared with all its frames, so no frame waits for the one before it.
+    """
+    frames = decoded.where(F.col("tag") == "R").dropDuplicates(list(FRAME_KEY)).select(
+        *FRAME_KEY, "rel_oid", F.concat_ws(".", "stream", "rel_schema", "rel_name").alias("fqn"), F.col("rel_columns").alias("listed")
+    )
+    relation = ["stream", "rel_oid"]
+    first = F.min(F.struct("seq", "pos", "c.type_oid", "c.type_mod")).alias("first")
+    known = (
+        frames.select("stream", "rel_oid", "seq", F.posexplode("listed").alias("pos", "c"))
+        .groupBy(*relation, F.col("c.name").alias("name"))
+        .agg(first)
+        .groupBy(*relation)
+        .agg(F.sort_array(F.collect_list(F.struct("first.*", "name"))).alias("known"))
+    )
+    both = frames.join(known, relation, "left").withColumn("earlier", F.filter("known", lambda k: k["seq"] < F.col("seq")))
+
+    def names(columns: Column) -> Column:
+        return F.coalesce(F.transform(columns, lambda c: c["name"]), F.array().cast("array<string>"))
+
+    def retyped(c: Column) -> Column:
+        other = lambda k: (k["name"] == c["name"]) & ((k["type_oid"] != c["type_oid"]) | (k["type_mod"] != c["type_mod"]))
+        return F.exists("earlier", other)
+
+    checked = both.select(
+        *FRAME_KEY,
+        "rel_oid",
+        "fqn",
+        F.array_except(names(F.col("listed")), names(F.col("earlier"))).alias("added"),
+        F.array_except(names(F.col("earlier")), names(F.col("listed"))).alias("missing"),
+        names(F.filter("listed", retyped)).alias("retyped"),
+    )
+    return checked.withColumn("accepted", (F.size("missing") == 0) & (F.size("retyped") == 0))

@@ -108,3 +108,9 @@ def unchanged_cell_fill(spark: SparkSession, root: str) -> DataFrame:
     d = decoded_frames(spark, root)
     ev = wal.row_events(d, wal.attach_relations(d)).join(wal.attach_transactions(d), ["stream", "seq"])
     return wal.unchanged_fill(ev)
+
+
+def relation_change_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Per relation message: columns added, missing and retyped, and whether capture may go on."""
+    use_utc(spark)
+    return wal.relation_guard(wal.decode_frames(read_table(spark, root, "wal_frames")))

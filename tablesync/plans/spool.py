@@ -169,3 +169,9 @@ def spool_to_change_logs(spark: SparkSession, root: str) -> DataFrame:
     """Load every spool line into per-table change logs; one summary row per table."""
     use_utc(spark)
     return load_spool(spark, read_table(spark, root, "spool_lines"), work_dir(spark, "change-logs"))
+
+
+def spool_silences(spark: SparkSession, root: str, threshold_s: float = 600.0) -> DataFrame:
+    """Times when a database's capture delivered no spool file for longer than the threshold."""
+    use_utc(spark)
+    return spool.delivery_gaps(read_table(spark, root, "spool_lines").select("file_name"), threshold_s)

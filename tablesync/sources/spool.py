@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.operators import changelog as cl
+from tablesync.operators import ordered
 
 COLUMN_DESC = T.StructType(
     [
@@ -189,3 +190,19 @@ def read_changelog_json(spark: SparkSession, path: str, data_schema: T.StructTyp
     ]
     schema = T.StructType(env + list(data_schema.fields) + [T.StructField("fqn", T.StringType())])
     return spark.read.schema(schema).option("timestampFormat", ISO_MICROS).option("mode", "FAILFAST").json(path)
+
+
+def delivery_gaps(files: DataFrame, threshold_s: float, bucket_seconds: int = 86_400) -> DataFrame:
+    """Silences between the spool files of a database, all its tables together.
+
+    A file is named ``FIRST-CLOSE-DB.SCHEMA.TABLE.json`` and delivered at CLOSE: 14 digits
+    of date and time and six of microseconds, in UTC.  Other names are no spool files.
+    """
+    name = r"^\d{20}-(\d{14})(\d{6})-([^.]*)\."
+    part = lambda i: F.regexp_extract("file_name", name, i)
+    closed = F.try_to_timestamp(F.concat(part(1), F.lit("."), part(2)), F.lit("yyyyMMddHHmmss.SSSSSS"))
+    closes = files.where(F.col("file_name").rlike(name)).select(part(3).alias("database"), closed.alias("silence_end")).distinct()
+    bucket = F.floor(F.unix_seconds("silence_end") / F.lit(bucket_seconds))
+    scanned = ordered.scan(closes, ["database"], ["silence_end"], bucket, previous={"silence_start": "silence_end"})
+    gap = (F.unix_micros("silence_end") - F.unix_micros("silence_start")) / F.lit(1_000_000.0)
+    return scanned.where(gap > threshold_s).select("database", "silence_start", "silence_end", gap.cast("double").alias("silence_s"))

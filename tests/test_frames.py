@@ -108,3 +108,30 @@ def test_framing_violations(spark):
     payloads = [insert, begin, begin, insert, commit, insert]
     got = {(r.seq, r.violation) for r in wal.framing_violations(wal.decode_frames(frames_df(spark, payloads)), 2).collect()}
     assert got == {(1, "change_outside_tx"), (3, "begin_in_open_tx"), (6, "change_outside_tx")}
+
+
+def relation(name, columns, oid=16385):
+    """A Relation frame of table ``public.name``; columns are (name, type oid)."""
+    body = b"R" + oid.to_bytes(4, "big") + b"public\x00" + name.encode() + b"\x00d" + len(columns).to_bytes(2, "big")
+    for column, type_oid in columns:
+        body += b"\x00" + column.encode() + b"\x00" + type_oid.to_bytes(4, "big") + (0xFFFFFFFF).to_bytes(4, "big")
+    return body
+
+
+def test_relation_guard_lets_tables_only_gain_columns(spark):
+    sent = [
+        relation("t", [("id", 20), ("a", 25)]),
+        relation("t", [("id", 20), ("a", 25), ("b", 25)]),
+        relation("t", [("id", 20), ("b", 20), ("c", 25)]),
+        relation("t", [("a", 25), ("id", 20), ("b", 25), ("c", 25)]),
+        relation("u", [("x", 25)], oid=7),
+    ]
+    frames = frames_df(spark, sent)
+    got = wal.relation_guard(wal.decode_frames(frames.union(frames))).orderBy("seq").collect()
+    assert [(r.fqn, r.added, r.missing, r.retyped, r.accepted) for r in got] == [
+        ("s.public.t", ["id", "a"], [], [], True),
+        ("s.public.t", ["b"], [], [], True),
+        ("s.public.t", ["c"], ["a"], ["b"], False),
+        ("s.public.t", [], [], [], True),
+        ("s.public.u", ["x"], [], [], True),
+    ]
