@@ -77,6 +77,36 @@ def test_capture_resumes_after_stop(spark, small, tmp_path):
     assert rows_of(got.collect()) == rows_of(expected.collect())
 
 
+def test_late_frames_and_a_crash_before_the_marker_leave_the_events_as_they_are(spark, small, tmp_path, monkeypatch):
+    frames = pq.read_table(f"{small}/wal_frames.parquet").sort_by("seq")
+    n = frames.num_rows
+    first, second = list(range(n // 2)), list(range(n // 2, n))
+    late = [i for i in first if i % 50 == 7]  # these arrive one batch late
+    src = tmp_path / "src"
+    src.mkdir()
+    names = []
+    for i, rows in enumerate(([i for i in first if i not in late], late + second)):
+        names.append(str(tmp_path / f"part-{i}.parquet"))
+        pq.write_table(frames.take(rows), names[-1])
+    arrive(names, src)
+    out = str(tmp_path / "cap")
+    commit = capture.mark_committed
+
+    def crash(*args):
+        raise RuntimeError("stopped before the marker")
+
+    monkeypatch.setattr(capture, "mark_committed", crash)
+    with pytest.raises(Exception, match="stopped before the marker"):
+        capture.capture(spark, str(src), out, max_files=1)
+    monkeypatch.setattr(capture, "mark_committed", commit)
+    got = capture.capture(spark, str(src), out, max_files=1)
+    decoded = wal.decode_frames(spark.read.parquet(f"{small}/wal_frames.parquet"))
+    expected = wal.change_events(decoded, wal.attach_relations(decoded), wal.attach_transactions(decoded))
+    assert rows_of(got.collect()) == rows_of(expected.collect())
+    for row in expected.where("fqn is not null").groupBy("fqn").count().collect():
+        assert capture.typed_log(spark, out, row.fqn).count() == row["count"]
+
+
 def test_ingest_lands_each_frame_once(spark, small, frames_dir, tmp_path):
     got = ingest.ingest_frames(spark, str(frames_dir), str(tmp_path / "landed"), max_files=2)
     expected = spark.read.parquet(f"{small}/wal_frames.parquet").dropDuplicates(["stream", "seq"])
