@@ -3,8 +3,9 @@
 Each mask picks some words of a short span and ignores the others. Hashes of the
 picked words of benchmark items and of documents are joined; a replaced word that
 falls on an ignored place does not spoil the hit. Around every hit the item is laid
-over the document word by word, and the share of equal words decides. All of it is
-built-in column expressions.
+over the document word by word, and the share of equal words decides: of the whole
+item, or of any run of a few words in it, so that excerpts of long items count too.
+All of it is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from tablesync.llm.sizes import counted_side
 #: Places that each mask looks at, within a span of eight words.
 MASKS = ((0, 1, 2, 5, 7), (0, 1, 3, 4, 6), (0, 2, 3, 6, 7))
 SPAN = 8
+#: Words of an item that are enough to recognise it. With two of them replaced, a mask still fits.
+EXCERPT = 13
 
 
 def _words(text: str) -> Column:
@@ -33,6 +36,29 @@ def _seeds(rows: DataFrame, place: str) -> DataFrame:
     return spans.select(*others, place, F.explode(F.array(*picked)).alias("seed"))
 
 
+def _standing(reach: Column) -> Column:
+    """For each word of ``expected`` whether it stands in ``words`` at most ``reach`` places beside its own."""
+
+    def stands(word: Column, k: Column) -> Column:
+        low, high = F.col("first") + k - reach, F.col("first") + k + reach
+        start = F.greatest(low, F.lit(0))
+        return F.array_contains(F.slice("words", start + 1, F.greatest(high - start + 1, F.lit(0))), word)
+
+    return F.transform("expected", stands)
+
+
+def _held_with_gaps(share: float) -> Column:
+    """Whether ``share`` of the item, or of some ``EXCERPT`` words of it, stands there with words left out or put in."""
+    size = F.size("expected")
+    length = F.least(size, F.lit(EXCERPT))
+    beside = lambda n: F.floor(n * (1 - share) + 1e-9).cast("int")
+    count = lambda flags: F.size(F.filter(flags, lambda x: x))
+    runs = F.sequence(F.lit(0), size - length)
+    # A lambda's argument is computed once; a column would be computed again for every run.
+    excerpt = F.exists(F.array(_standing(beside(length))), lambda x: F.exists(runs, lambda k: count(F.slice(x, k + 1, length)) >= length * share))
+    return excerpt | (count(_standing(beside(size))) >= size * share)
+
+
 def find_overlaps(
     docs: DataFrame,
     items: DataFrame,
@@ -45,8 +71,12 @@ def find_overlaps(
     """(id, item, first_word, n_words, overlap) of every benchmark item that a document holds.
 
     A document holds an item if, at some place, at least ``share`` of the item's
-    words stand in it in order, others being replaced; the place with the largest
-    overlap is given, the first of equals. Items of fewer than eight words, NULL or
+    words, or of any 13 words in a row of it, stand in it, others being replaced,
+    left out or put in. Words behind a gap may be shifted by as many places as
+    words may be missing. The place with the largest overlap is given, the first of
+    equals: first_word is where the item begins (below 0 if its beginning is cut
+    off), overlap the share of its words that stand exactly in line from there, which
+    is below ``share`` for excerpts and items with a gap. Items of fewer than eight words, NULL or
     empty texts and rows with a NULL id are not matched. Repeated rows count once
     each for their id; other columns are not looked at.
     """
@@ -63,10 +93,12 @@ def find_overlaps(
         .withColumn("skipped", F.greatest(-F.col("first"), F.lit(0)))
     )
     equal = F.size(F.filter(F.arrays_zip("own", F.slice("expected", F.col("skipped") + 1, F.size("expected")).alias("other")), lambda p: p["own"] == p["other"]))
-    scored = laid.select("id", "item", "first", F.size("expected").alias("n"), (equal / F.size("expected")).alias("overlap"))
+    overlap = equal / F.size("expected")
+    held = (overlap >= share) | _held_with_gaps(share)
+    scored = laid.select("id", "item", "first", F.size("expected").alias("n"), overlap.alias("overlap"), held.alias("held"))
     best = F.max(F.struct("overlap", (-F.col("first")).alias("place"), "n"))
     return (
-        scored.where(F.col("overlap") >= share)
+        scored.where("held")
         .groupBy("id", "item")
         .agg(best.alias("best"))
         .select(F.col("id").alias(id_column), F.col("item").alias(item_column), (-F.col("best.place")).alias("first_word"), F.col("best.n").alias("n_words"), "best.overlap")

@@ -106,6 +106,27 @@ def test_benchmark_items_are_found_in_spite_of_replaced_words(spark, docs):
     assert contamination.find_overlaps(docs.limit(0), items).count() == 0
 
 
+def test_excerpts_and_items_with_gaps_are_found(spark):
+    # The item and the texts around it are made up for the test.
+    item = [f"w{k}" for k in range(50)]
+    short = [f"s{k}" for k in range(15)]
+    other = [f"x{k}" for k in range(60)]
+    texts = {
+        0: other[:9] + item[20:33] + other[9:],
+        1: item[:24] + item[25:],
+        2: item[:20] + item[32:],
+        3: other[:5] + short[:7] + short[8:] + other[5:],
+        4: other[:5] + short[:5] + ["new"] + short[5:] + other[5:],
+        5: other[:30] + item[10:18] + other[30:],
+        6: item[40:] + other,
+        7: item[37:] + other,
+    }
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.find_overlaps(docs, items).collect()}
+    assert found == {(0, 1), (1, 1), (2, 1), (3, 2), (4, 2), (7, 1)}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
