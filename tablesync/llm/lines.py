@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.arrays import byte_table, distinct_by_row, mix, running_hash, span_hash, text_blocks, word_spans
+from tablesync.llm.arrays import NOT_SPACE, byte_table, distinct_by_row, mix, running_hash, span_hash, text_blocks, word_spans
 from tablesync.llm.links import linked_components
 from tablesync.llm.sizes import counted_side
 from tablesync.session import cut_lineage
@@ -38,18 +38,19 @@ def _shingle_hashes(sums: np.ndarray, characters: np.ndarray, low: np.ndarray, h
 
 
 class _Lines:
-    """The lines of a block of texts that are long enough: spans, hashes, text and line numbers."""
+    """The lines of a block of texts that are not blank: spans, hashes, text and line numbers."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, least: int):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
         starts, ends, firsts = word_spans(data, offsets, _IN_LINE)
         self.data, self.sums = data, running_hash(data)
         self.characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
         low, high = np.searchsorted(self.characters, starts), np.searchsorted(self.characters, ends)
-        long = high - low >= least
+        visible = np.concatenate(([0], np.cumsum(NOT_SPACE[data])))
+        filled = visible[ends] > visible[starts]
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
         breaks = np.concatenate(([0], np.cumsum(data == 10)))
-        self.number = (breaks[starts] - breaks[offsets[text]])[long]
-        self.starts, self.ends, self.text, self.low, self.high = starts[long], ends[long], text[long], low[long], high[long]
+        self.number = (breaks[starts] - breaks[offsets[text]])[filled]
+        self.starts, self.ends, self.text, self.low, self.high = starts[filled], ends[filled], text[filled], low[filled], high[filled]
         self.hashes = span_hash(self.sums, self.starts, self.ends)
 
     def signatures(self, chosen: np.ndarray, bins: int) -> np.ndarray:
@@ -60,6 +61,8 @@ class _Lines:
         place = line * bins + ((hashes >> _U(32)) * _U(bins) >> _U(32)).astype(np.int64)
         np.minimum.at(signature, place, hashes.astype(np.uint32) >> np.uint32(1))
         signature = signature.reshape(-1, bins)
+        single = np.count_nonzero(signature != _EMPTY, axis=1) == 1
+        signature[single] = signature[single].min(axis=1, keepdims=True)  # all that its bins could borrow
         full, turn = signature.copy(), 0
         rows, columns = np.nonzero(signature == _EMPTY)
         while len(rows):
@@ -72,13 +75,13 @@ class _Lines:
         return signature
 
 
-def _bands(docs: DataFrame, least: int, bands: int, rows: int) -> DataFrame:
+def _bands(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     """(bucket, node) of the lines of ``docs``: a hash of each band, and the line's own hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_blocks(batch, "text"):
-                lines = _Lines(data, offsets, least)
+                lines = _Lines(data, offsets)
                 nodes, chosen = np.unique(lines.hashes, return_index=True)
                 if not len(nodes):
                     continue
@@ -118,26 +121,26 @@ def _shared(bands: DataFrame) -> DataFrame:
     return bands.repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(run, "bucket long, node long")
 
 
-def _places(docs: DataFrame, least: int) -> DataFrame:
+def _places(docs: DataFrame) -> DataFrame:
     """(node, id, key, line) of every line of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_blocks(batch, "text"):
-                lines = _Lines(data, offsets, least)
+                lines = _Lines(data, offsets)
                 own = part.select(["id", "key"]).take(pa.array(lines.text))
                 yield pa.RecordBatch.from_arrays([pa.array(lines.hashes.view(np.int64)), *own.columns, pa.array(lines.number)], names=["node", "id", "key", "line"])
 
     return docs.mapInArrow(run, f"node long, id {docs.schema['id'].dataType.simpleString()}, key long, line long")
 
 
-def _texts(docs: DataFrame, least: int) -> DataFrame:
+def _texts(docs: DataFrame) -> DataFrame:
     """(node, content) with the text of every line of ``docs``, once a block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_blocks(batch, "text"):
-                lines, whole = _Lines(data, offsets, least), data.tobytes()
+                lines, whole = _Lines(data, offsets), data.tobytes()
                 nodes, chosen = np.unique(lines.hashes, return_index=True)
                 texts = [whole[a:b] for a, b in zip(lines.starts[chosen].tolist(), lines.ends[chosen].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(texts, pa.string())], names=["node", "content"])
@@ -157,7 +160,6 @@ def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def dedup_lines(
     docs: DataFrame,
     percent: int = 80,
-    least: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
     bands: int = 10,
@@ -167,16 +169,17 @@ def dedup_lines(
 
     Lines end at newlines. Two lines are linked if their sets of eight-character
     shingles have a Jaccard similarity of ``percent`` per cent or more; bands find
-    199 of 200 pairs at 80 per cent and more above it. Lines of fewer than
-    ``least`` characters, blank ones included, always stay. A text of which nothing
-    is removed stays as it is, a NULL one NULL; a text that loses all its lines is
-    empty. Rows equal in id and text keep the same lines. All columns of ``docs``
-    are returned; one called n_removed is replaced.
+    199 of 200 pairs at 80 per cent and more above it. A line of fewer than eight
+    characters is one shingle, so only its exact copies are similar. Blank lines
+    always stay. A text of which nothing is removed stays as it is, a NULL one NULL;
+    a text that loses all its lines is empty. Rows equal in id and text keep the
+    same lines. All columns of ``docs`` are returned; one called n_removed is
+    replaced.
     """
     source = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    members = cut_lineage(_shared(_bands(source, least, bands, rows)))
-    roots = linked_components(members, _texts(source, least), _shingles, percent)
-    places = cut_lineage(_places(source, least))
+    members = cut_lineage(_shared(_bands(source, bands, rows)))
+    roots = linked_components(members, _texts(source), _shingles, percent)
+    places = cut_lineage(_places(source))
     first = F.min(F.struct("id", "line", "key"))
     nodes = places.groupBy("node").agg(first.alias("first"), F.count("*").alias("n"))
     nodes = nodes.join(roots, "node", "left").withColumn("linked", F.col("root").isNotNull())

@@ -64,7 +64,7 @@ def test_one_line_of_each_group_stays(docs, rows):
     sets = {}
     for _, text in rows:
         for line in (text or "").split("\n"):
-            if len(line) >= 20:
+            if line.strip():
                 sets.setdefault(line, {line[k : k + 8] for k in range(max(1, len(line) - 7))})
     names = list(sets)
     root = _lowest({k: sets[n] for k, n in enumerate(names)}, 80)
@@ -72,7 +72,7 @@ def test_one_line_of_each_group_stays(docs, rows):
     for i, text in rows:
         left = []
         for line in (text or "").split("\n"):
-            group = root[names.index(line)] if len(line) >= 20 else None
+            group = root[names.index(line)] if line.strip() else None
             if group is None or group not in seen:
                 left.append(line)
             seen.add(group)
@@ -82,6 +82,14 @@ def test_one_line_of_each_group_stays(docs, rows):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_short_lines_take_part(spark):
+    # Made-up texts.
+    texts = ["Menu\n\nHome page\n}", "Home page\n \nMenus\n\n}", "}\nMenu", "Read all 12 comments\nété", "Read all 12 comment\nété\nét"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in lines.dedup_lines(docs).collect()}
+    assert found == {0: (texts[0], 0), 1: (" \nMenus\n", 2), 2: ("", 2), 3: (texts[3], 0), 4: ("ét", 2)}
+
+
 @pytest.mark.parametrize("busy", [5000, 1])
 def test_repeated_passages_equal_window_counts(docs, rows, busy):
     words = {i: WORDS.findall(t or "") for i, t in rows}
