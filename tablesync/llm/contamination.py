@@ -36,6 +36,13 @@ def _seeds(rows: DataFrame, place: str) -> DataFrame:
     return spans.select(*others, place, F.explode(F.array(*picked)).alias("seed"))
 
 
+def _runs(rows: DataFrame, place: str, lengths: list[int]) -> DataFrame:
+    """One row for each place and length of a run of ``rows.words``: the other columns, ``place`` and the run's hash as ``seed``."""
+    others = [c for c in rows.columns if c != "words"]
+    starts = rows.select(*others, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias(place))
+    return starts.select(*others, place, F.explode(F.array(*(F.xxhash64(F.slice("words", F.col(place) + 1, n)) for n in lengths))).alias("seed"))
+
+
 def _standing(reach: Column) -> Column:
     """For each word of ``expected`` whether it stands in ``words`` at most ``reach`` places beside its own."""
 
@@ -76,15 +83,21 @@ def find_overlaps(
     words may be missing. The place with the largest overlap is given, the first of
     equals: first_word is where the item begins (below 0 if its beginning is cut
     off), overlap the share of its words that stand exactly in line from there, which
-    is below ``share`` for excerpts and items with a gap. Items of fewer than eight words, NULL or
-    empty texts and rows with a NULL id are not matched. Repeated rows count once
-    each for their id; other columns are not looked at.
+    is below ``share`` for excerpts and items with a gap. Items of fewer than eight
+    words are found word for word only. NULL or empty texts and rows with a NULL id
+    are not matched. Repeated rows count once each for their id; other columns are
+    not looked at.
     """
     tests = items.select(F.col(item_column).alias("item"), _words(item_text_column).alias("words"))
     tests = tests.select("item", F.filter("words", lambda w: w != "").alias("words")).where("item is not null").distinct()
     texts = docs.select(F.col(id_column).alias("id"), _words(text_column).alias("words")).where("id is not null")
-    seeds = counted_side(_seeds(tests, "j").distinct())
-    hits = _seeds(texts, "i").join(seeds, "seed").select("id", "item", (F.col("i") - F.col("j")).alias("first")).distinct()
+    seeds, places = _seeds(tests, "j"), _seeds(texts, "i")
+    short = tests.where(F.size("words").between(1, SPAN - 1))
+    lengths = sorted(r["n"] for r in short.select(F.size("words").alias("n")).distinct().collect())
+    if lengths:
+        seeds = seeds.unionByName(short.select("item", F.lit(0).alias("j"), F.xxhash64("words").alias("seed")))
+        places = places.unionByName(_runs(texts, "i", lengths))
+    hits = places.join(counted_side(seeds.distinct()), "seed").select("id", "item", (F.col("i") - F.col("j")).alias("first")).distinct()
 
     laid = (
         texts.join(counted_side(hits), "id")

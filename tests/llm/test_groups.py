@@ -135,6 +135,15 @@ def test_excerpts_and_items_with_gaps_are_found(spark):
     assert found == {(0, 1), (1, 1), (2, 1), (3, 2), (4, 2), (7, 1)}
 
 
+def test_items_of_a_few_words_are_found_as_a_whole(spark):
+    # Made-up questions and texts.
+    texts = ["So: who painted the blue door? Nobody.", "who painted the blue", "Zyx", "who painted the red door", "blue door", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who painted the blue door?"), (2, "zyx"), (3, "?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.overlap) for r in contamination.find_overlaps(docs, items).collect()}
+    assert {(i, item, n, overlap) for i, item, _, n, overlap in found} == {(0, 1, 5, 1.0), (2, 2, 1, 1.0)}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
