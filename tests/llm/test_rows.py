@@ -12,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tablesync.llm import languages, licenses, topk, warc
 
 
@@ -90,3 +91,11 @@ def test_top_k_equals_all_scores(spark, blocks):
         scores = sorted((-int(whole[q] @ whole[i]), i) for i in range(60) if i != q)[:5]
         expected |= {(q, rank): (i, -s) for rank, (s, i) in enumerate(scores, 1)}
     assert {(r.query_id, r["rank"]): (r.id, r.score) for r in found} == expected
+
+
+def test_short_texts_are_kept_whatever_their_language(spark):
+    # Made-up texts in two made-up languages.
+    rows = [(k, f"stone river {k} mountain valley " * 9, "aa") for k in range(20)] + [(k, f"pierre fleuve {k} montagne vallon " * 9, "bb") for k in range(20, 40)]
+    rows += [(40, "ok", "aa"), (41, "Hm, no", "bb"), (42, "12", "aa"), (43, None, "aa"), (44, "7 " * 300, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(range(42))
