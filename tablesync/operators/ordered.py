@@ -78,11 +78,14 @@ def scan(
 
     inner = Window.partitionBy(*part, _B).orderBy(*order)
     upto = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = inner.rowsBetween(1, Window.unboundedFollowing)
+    # A look-ahead reads the reversed order: a frame that reaches forward to the end
+    # of its partition is walked again for every row, one that reaches back is not.
+    reversed_inner = Window.partitionBy(*part, _B).orderBy(*[c.desc() for c in order])
+    after = reversed_inner.rowsBetween(Window.unboundedPreceding, -1)
     for name, src in forward.items():
         d = d.withColumn(f"__loc_{name}", F.last(F.col(src), ignorenulls=True).over(upto))
     for name, src in backward.items():
-        d = d.withColumn(f"__loc_{name}", F.first(F.col(src), ignorenulls=True).over(after))
+        d = d.withColumn(f"__loc_{name}", F.last(F.col(src), ignorenulls=True).over(after))
     strictly_before = inner.rowsBetween(Window.unboundedPreceding, -1)
     for name, src in previous.items():
         d = d.withColumn(f"__loc_{name}", F.last(F.col(src), ignorenulls=True).over(strictly_before))
@@ -115,12 +118,12 @@ def scan(
 
     outer = Window.partitionBy(*part).orderBy(_B)
     before = outer.rowsBetween(Window.unboundedPreceding, -1)
-    later = outer.rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*part).orderBy(F.col(_B).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = [F.col(c) for c in (*part, _B)]
     for name in {**forward, **previous}:
         carry.append(F.last(f"__s_{name}", ignorenulls=True).over(before).alias(f"__in_{name}"))
     for name in backward:
-        carry.append(F.first(f"__s_{name}", ignorenulls=True).over(later).alias(f"__in_{name}"))
+        carry.append(F.last(f"__s_{name}", ignorenulls=True).over(later).alias(f"__in_{name}"))
     for name in counts:
         carry.append(F.coalesce(F.sum(f"__s_{name}").over(before), F.lit(0)).alias(f"__in_{name}"))
     for name in segments:
