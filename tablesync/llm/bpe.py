@@ -10,12 +10,15 @@ pairs with the neighbours of a merge enter the index anew.
 from __future__ import annotations
 
 import base64
+import gc
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +32,24 @@ def read_ranks(spec: str) -> dict[bytes, int]:
 
 
 class MergeReplay:
-    """Token ids of many pieces by one pass over the merges they need."""
+    """Token ids of many pieces by one pass over the merges they need.
+
+    A pair of neighbouring tokens is one number, ``left * SPAN + right``. The marks
+    -1 and -2 make numbers that are no pair of tokens.
+    """
+
+    SPAN = 1 << 24
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
         self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
-        self.pairs: dict[tuple[int, int], int | None] = {}
-
-    def rank(self, pair: tuple[int, int]) -> int | None:
-        """Rank of the token that joins ``pair``, if the vocabulary has it."""
-        if pair not in self.pairs:
-            if len(self.pairs) > 300_000:
-                self.pairs.clear()
-            self.pairs[pair] = self.ranks.get(self.tokens[pair[0]] + self.tokens[pair[1]])
-        return self.pairs[pair]
+        # Every pair of tokens that together are a token, with its rank.
+        self.pairs: dict[int, int] = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    self.pairs[left * self.SPAN + right] = rank
 
     def encode_chunks(self, pieces: list[list[str]]) -> list[bytes]:
         """Ids of each list of pieces, end to end as native 32-bit integers."""
@@ -52,14 +57,14 @@ class MergeReplay:
         ids = dict(zip(distinct, self.encode(distinct)))
         return [b"".join([ids[p] for p in own]) for own in pieces]
 
-    def _first_index(self, symbols: np.ndarray, raw: np.ndarray, inner: np.ndarray) -> dict[tuple[int, int], list[int]]:
+    def _first_index(self, symbols: np.ndarray, raw: np.ndarray, inner: np.ndarray) -> dict[int, list[int]]:
         """Places of every mergeable pair of bytes, from ``inner``, the places whose right neighbour is in the same piece."""
         ranks = self.byte_pairs[raw[inner], raw[inner + 1]]
         inner, ranks = inner[ranks >= 0], ranks[ranks >= 0]
         order = np.argsort(ranks, kind="stable")
         inner, ranks = inner[order], ranks[order]
         groups = np.split(inner, np.flatnonzero(np.diff(ranks)) + 1) if len(inner) else []
-        return {(int(symbols[g[0]]), int(symbols[g[0] + 1])): g.tolist() for g in groups}
+        return {int(symbols[g[0]] * self.SPAN + symbols[g[0] + 1]): g.tolist() for g in groups}
 
     def encode(self, pieces: list[str]) -> list[bytes]:
         if not pieces:
@@ -74,30 +79,39 @@ class MergeReplay:
         raw[filled] = np.frombuffer(b"".join(encoded), np.uint8)
         start = np.where(filled, self.bytes[raw], -1)
         places = self._first_index(start, raw, np.flatnonzero(filled[:-1] & filled[1:]))
-        symbols, known, rank_of = start.tolist(), self.pairs, self.rank
+        symbols, rank_of, span = start.tolist(), self.pairs.get, self.SPAN
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
         queue = [(rank_of(pair), pair) for pair in places]
         heapify(queue)
         while queue:
             rank, pair = heappop(queue)
-            left, right = pair
-            for i in sorted(places.pop(pair)):
+            left, right = divmod(pair, span)
+            found = places.pop(pair)
+            if left == right:
+                found.sort()  # of overlapping places the first is merged
+            for i in found:
                 j = after[i]
                 if symbols[i] != left or symbols[j] != right:
                     continue  # an earlier merge took one of the two
                 symbols[i], symbols[j] = rank, -2
                 after[i] = k = after[j]
                 before[k] = i
+                new = rank * span + symbols[k]
+                if (new_rank := rank_of(new)) is not None:
+                    if new in places:
+                        places[new].append(i)
+                    else:
+                        places[new] = [i]
+                        heappush(queue, (new_rank, new))
                 h = before[i]
-                for new, place in (((rank, symbols[k]), i), ((symbols[h], rank), h)):
+                new = symbols[h] * span + rank
+                if (new_rank := rank_of(new)) is not None:
                     if new in places:
-                        places[new].append(place)
-                    elif new[0] >= 0 and new[1] >= 0:
-                        found = known[new] if new in known else rank_of(new)
-                        if found is not None:
-                            places[new] = [place]
-                            heappush(queue, (found, new))
+                        places[new].append(h)
+                    else:
+                        places[new] = [h]
+                        heappush(queue, (new_rank, new))
         kept = np.array(symbols, np.int32)
         whole = kept[kept != -2]
         cuts = np.flatnonzero(whole == -1).tolist()
@@ -105,18 +119,31 @@ class MergeReplay:
         return [packed[4 * a + 4 : 4 * b] for a, b in zip(cuts, cuts[1:])]
 
 
+@contextmanager
+def _no_cycles() -> Iterator[None]:
+    """Pause the search for reference cycles: encoding makes none, and the search would walk all remembered chunks."""
+    active = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if active:
+            gc.enable()
+
+
 @lru_cache(maxsize=2)
 def _encoder(spec: str) -> tuple[MergeReplay, ChunkMemory]:
     return MergeReplay(read_ranks(spec)), ChunkMemory()
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(spec: str) -> list[bytes]:
+def _token_bytes(spec: str) -> pa.BinaryArray:
+    """The bytes of every token, in the order of the ranks."""
     ranks = read_ranks(spec)
-    tokens = [b""] * (max(ranks.values()) + 1)
+    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return tokens
+    return pa.array(tokens, pa.binary())
 
 
 def encode(docs: DataFrame, spec: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -132,10 +159,11 @@ def encode(docs: DataFrame, spec: str, id_column: str = "doc_id", text_column: s
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, "text"):
                 whole = data.tobytes()
-                texts = [chunks(whole[a:b].decode("utf-8", "replace")) for a, b in zip(offsets[:-1], offsets[1:])]
-                known.learn(texts, replay.encode_chunks)
-                look = known.__getitem__
-                encoded = [b"".join(map(look, keys)) for keys in texts]
+                with _no_cycles():
+                    texts = [chunks(whole[a:b].decode("utf-8", "replace")) for a, b in zip(offsets[:-1], offsets[1:])]
+                    known.learn(texts, replay.encode_chunks)
+                    look = known.__getitem__
+                    encoded = [b"".join(map(look, keys)) for keys in texts]
                 bounds = np.concatenate(([0], np.cumsum([len(e) // 4 for e in encoded]))).astype(np.int32)
                 ids = pa.array(np.frombuffer(b"".join(encoded), np.int32))
                 yield pa.RecordBatch.from_arrays([rows.column("id"), pa.ListArray.from_arrays(pa.array(bounds), ids)], names=["id", "ids"])
@@ -153,14 +181,13 @@ def decode(encoded: DataFrame, spec: str, id_column: str = "doc_id", ids_column:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        look = _token_bytes(spec).__getitem__
+        tokens = _token_bytes(spec)
         for batch in batches:
-            lists = batch.column("ids")
-            for start in range(0, len(lists), 256):
-                own = lists.slice(start, 256)
-                texts = [None if ids is None else b"".join(map(look, ids.tolist())) for ids in _views(own)]
+            for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, _joined_tokens(tokens, part.column("ids"))], names=[*part.schema.names, "decoded"]
+                )
 
     source = encoded.select(F.col(id_column).alias("id"), F.col(ids_column).alias("ids"))
     kind = source.schema["id"].dataType.simpleString()
@@ -169,8 +196,14 @@ def decode(encoded: DataFrame, spec: str, id_column: str = "doc_id", ids_column:
     )
 
 
-def _views(lists: pa.ListArray) -> Iterator[np.ndarray | None]:
-    values = lists.values.to_numpy(zero_copy_only=False)
-    offsets = lists.offsets.to_pylist()
-    for row, (a, b) in enumerate(zip(offsets, offsets[1:])):
-        yield values[a:b] if lists[row].is_valid else None
+def _joined_tokens(tokens: pa.BinaryArray, lists: pa.ListArray) -> pa.Array:
+    """For each list of ids its tokens' bytes end to end; NULL for a NULL list."""
+    bounds = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())))
+    found = tokens.take(lists.flatten())
+    if found.null_count:
+        raise ValueError("a token id is NULL or outside the vocabulary")
+    # The tokens taken lie end to end in one buffer, so only the places of the texts in it are new.
+    _, places, content = found.buffers()
+    ends = np.frombuffer(places, np.int32, len(found) + 1)[bounds] if len(found) else bounds
+    valid = pc.is_valid(lists).buffers()[1] if lists.null_count else None
+    return pa.Array.from_buffers(pa.binary(), len(lists), [valid, pa.py_buffer(ends.astype(np.int32)), content])

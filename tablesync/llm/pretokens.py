@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Hashable, Iterable
+from itertools import islice
 
 import regex
 
@@ -35,12 +36,14 @@ def chunk_text(key: Hashable) -> str:
 
 
 class ChunkMemory(dict):
-    """Values of chunks seen before. It is emptied when it holds too many, so its size is bounded."""
+    """Values of chunks seen before. When it holds too many, the older half goes, so its size is bounded."""
 
     def learn(self, texts: Iterable[list[Hashable]], compute: Callable[[list[list[str]]], Iterable]) -> None:
         """Make every chunk of ``texts`` known; ``compute`` gets the pieces of each new chunk and returns its values."""
         if len(self) > MAX_REMEMBERED:
+            recent = list(islice(self.items(), len(self) // 2, None))
             self.clear()
+            self.update(recent)
         new = [key for key in set().union(*texts) if key not in self]
         if new:
             self.update(zip(new, compute([split_pieces(chunk_text(key)) for key in new])))
