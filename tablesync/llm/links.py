@@ -14,14 +14,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.arrays import whole_groups
+from tablesync.llm.arrays import text_blocks, whole_groups
 from tablesync.llm.components import components
 from tablesync.llm.sizes import counted_side
 
 BLOCK_ROWS = 500
+PART_BYTES = 1 << 20
 _COLUMNS = 2048
 
 
@@ -49,19 +51,44 @@ def linked_components(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
-            cell, nodes = batch.column("cell").to_numpy(), batch.column("node").to_numpy()
-            values, bounds = sets(batch.column("content"))
-            cuts = np.concatenate(([0], np.flatnonzero(np.diff(cell)) + 1, [len(cell)])).tolist()
-            roots = [a + _joined(values[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], percent) for a, b in zip(cuts, cuts[1:])]
-            first = np.concatenate(roots)
-            moved = np.flatnonzero(first != np.arange(len(first)))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[first[moved]])], names=["a", "b"])
+            for part in _bounded_parts(batch):
+                cell, nodes = part.column("cell").to_numpy(), part.column("node").to_numpy()
+                values, bounds = _all_sets(part.column("content"), sets)
+                cuts = _group_starts(cell)
+                roots = [a + _joined(values[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a], percent) for a, b in zip(cuts, cuts[1:])]
+                first = np.concatenate(roots)
+                moved = np.flatnonzero(first != np.arange(len(first)))
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[first[moved]])], names=["a", "b"])
 
     kind = members.schema["node"].dataType.simpleString()
     met = cells.join(held, "node").repartition("cell").sortWithinPartitions("cell")
     return components(met.mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
+def _group_starts(values: np.ndarray) -> list[int]:
+    """Where runs of equal values begin, and the end of the last."""
+    return np.concatenate(([0], np.flatnonzero(np.diff(values)) + 1, [len(values)])).tolist()
+
+
+def _bounded_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of whole cells with at most ``PART_BYTES`` of content each; a larger cell stands alone."""
+    ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.binary_length(batch.column("content")), 0).to_numpy())))
+    start = stop = 0
+    for cut in _group_starts(batch.column("cell").to_numpy())[1:]:
+        if ends[cut] - ends[start] > PART_BYTES and stop > start:
+            yield batch.slice(start, stop - start)
+            start = stop
+        stop = cut
+    yield batch.slice(start)
+
+
+def _all_sets(contents: pa.Array, sets: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of all ``contents``, computed for a block of text at a time, which bounds what lies in memory besides."""
+    found = [sets(block.column("content")) for block, _, _ in text_blocks(pa.record_batch({"content": contents}), "content")]
+    sizes = np.concatenate([np.diff(bounds) for _, bounds in found])
+    return np.concatenate([values for values, _ in found]), np.concatenate(([0], np.cumsum(sizes)))
+
+
 def _joined(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray:
     """For each set the first set that links lead to, itself included."""
     sizes = np.diff(bounds)
