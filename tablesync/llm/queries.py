@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, contamination, languages, licenses, lines, near_duplicates, passages, token_counts, topk, warc
+from tablesync.llm import bpe, contamination, filters, languages, licenses, lines, near_duplicates, passages, token_counts, topk, warc
 from tablesync.session import work_dir
 
 
@@ -93,3 +93,8 @@ def document_lines(spark: SparkSession, root: str) -> DataFrame:
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that documents hold, with their places and overlaps."""
     return contamination.find_overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of the filters."""
+    return filters.filter_orders(filters.mask_counts(_table(spark, root, "documents"), _table(spark, root, "labels")))
