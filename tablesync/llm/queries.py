@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, contamination, filters, languages, licenses, lines, near_duplicates, passages, token_counts, topk, warc
+from tablesync.llm import bpe, contamination, filters, languages, licenses, lines, near_duplicates, passages, private, token_counts, topk, warc
 from tablesync.session import work_dir
 
 
@@ -98,3 +98,12 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
 def document_filter_orders(spark: SparkSession, root: str) -> DataFrame:
     """What each of five text filters removes from each source, in every order of the filters."""
     return filters.filter_orders(filters.mask_counts(_table(spark, root, "documents"), _table(spark, root, "labels")))
+
+
+def document_private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts of the fixed forms, their digest, and all spans."""
+    found = private.find_private(_table(spark, root, "documents"))
+    fixed = lambda *kinds: F.filter("spans", lambda s: s["seed"] & s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(fixed(kind)).cast("long").alias(f"n_{kind}") for kind in private.FORMS]
+    return found.select("doc_id", *counts, F.sha2(listed(fixed(*private.FORMS)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
