@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import bpe, contamination, filters, languages, licenses, lines, near_duplicates, passages, private, token_counts, topk, warc
+from tablesync.llm import bpe, contamination, filters, languages, lexical, licenses, lines, near_duplicates, passages, private, token_counts, topk, warc
 from tablesync.session import work_dir
 
 
@@ -107,3 +107,9 @@ def document_private_data(spark: SparkSession, root: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(fixed(kind)).cast("long").alias(f"n_{kind}") for kind in private.FORMS]
     return found.select("doc_id", *counts, F.sha2(listed(fixed(*private.FORMS)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    found = lexical.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
+    return found.select("item_id", F.col("rank").cast("int").alias("rank"), "doc_id", "score")
