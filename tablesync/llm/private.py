@@ -79,11 +79,12 @@ def _places(texts: DataFrame) -> DataFrame:
     return apart.select(*_KEY, "kind", "start", "end", "value", context.alias("context"), "n")
 
 
-def _context_counts(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """(context, total): how often each of ``contexts`` stands in all texts, whatever follows."""
+def _totals(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(context, held, total): how often each of the (context, held) rows stands in ``texts``, whatever follows."""
     words = texts.select(F.split(F.lower("text"), r"\s+").alias("words"))
     pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.xxhash64(a, b))
-    return words.select(F.explode(pairs).alias("context")).join(counted_side(contexts), "context").groupBy("context").agg(F.count("*").alias("total"))
+    found = words.select(F.explode(pairs).alias("context")).join(counted_side(contexts), "context")
+    return found.groupBy("context").agg(F.max("held").alias("held"), F.count("*").alias("total"))
 
 
 def learn_identifiers(texts: DataFrame, places: DataFrame, least_values: int, confidence: float, rounds: int) -> DataFrame:
@@ -92,25 +93,30 @@ def learn_identifiers(texts: DataFrame, places: DataFrame, least_values: int, co
     A context is trusted for a kind if at least ``least_values`` different values of
     that kind follow it, and they make up ``confidence`` of all that follows it. A
     value is as sure as its best context; a seed is certain. Each round lets values
-    found before support further contexts.
+    found before support further contexts, until no more are found or ``rounds`` are over.
+
+    Common phrases cannot be trusted, and the texts that have seeds suffice to see
+    that. Only the other contexts are counted in all texts.
     """
-    edges = places.where("context is not null").groupBy("context", "value", "kind").agg(F.sum("n").alias("n"))
-    common = edges.groupBy("context").agg(F.count_if(F.col("kind") != "word").alias("seeds"), F.count("*").alias("values")).where(F.col("values") >= least_values)
-    edges = cut_lineage(edges.join(counted_side(_context_counts(texts, common.select("context"))), "context"))
-    found = edges.select("value", "kind", F.lit(0.0).alias("sure")).limit(0)
+    edges = cut_lineage(places.where("context is not null").groupBy("context", "value", "kind").agg(F.sum("n").alias("n")))
+    seeds = edges.where("kind <> 'word'").withColumn("sure", F.lit(1.0))
+    words = edges.where("kind = 'word'").drop("kind")
+    with_seeds = texts.join(counted_side(places.where("kind <> 'word'").select(*_KEY).distinct()), _KEY, "left_semi")
+    found, known = words.select("value", F.lit("").alias("kind"), F.lit(0.0).alias("sure")).limit(0), 0
     for _ in range(rounds):
-        seeds = edges.where("kind <> 'word'").withColumn("sure", F.lit(1.0))
-        learned = edges.where("kind = 'word'").drop("kind").join(found, "value").select(seeds.columns)
-        trusted = (
-            seeds.unionByName(learned)
-            .groupBy("context", "kind", "total")
-            .agg(F.sum(F.col("sure") * F.col("n")).alias("held"), F.count("*").alias("values"))
-            .where((F.col("values") >= least_values) & (F.col("held") >= confidence * F.col("total")))
-            .select("context", "kind", (F.col("held") / F.col("total")).alias("score"))
-        )
-        words = edges.where("kind = 'word'").select("context", "value").join(counted_side(trusted), "context")
-        best = words.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best"))
-        found = counted_side(best.select("value", "best.kind", F.least("best.score", F.lit(1.0)).alias("sure")))
+        sure = seeds.unionByName(words.join(found, "value").select(seeds.columns))
+        held = sure.groupBy("context", "kind").agg(F.sum(F.col("sure") * F.col("n")).alias("held"), F.count("*").alias("values"))
+        held = cut_lineage(held.where(F.col("values") >= least_values))
+        contexts = held.groupBy("context").agg(F.max("held").alias("held"))
+        hopeless = _totals(with_seeds, contexts).where(F.col("held") < confidence * F.col("total"))
+        totals = _totals(texts, contexts.join(hopeless, "context", "left_anti")).select("context", "total")
+        score = F.least(F.col("held") / F.col("total"), F.lit(1.0))
+        trusted = held.join(totals, "context").select("context", "kind", score.alias("score")).where(F.col("score") >= confidence)
+        best = words.join(counted_side(trusted), "context").groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best"))
+        found = counted_side(best.select("value", "best.kind", F.col("best.score").alias("sure")))
+        before, known = known, found.count()
+        if known == before:
+            break
     return found.select("value", "kind")
 
 

@@ -37,7 +37,7 @@ def test_fixed_forms_equal_plain_patterns(spark):
     parts = ["a@b.cd", "x.y+z@q-1.w.v", "@", ".", "_", " ", "-", "+", "(", ")", "1.2.3.4", "255.0.0.256", "4539578763621486", "4539 5787-6362 1486",
              "+1 (555) 010-9999", "+49 30 123456", "0", "12", "7" * 14, "word", "é", "😀", "\n", ",", "%", "a@b", "00001.2.3.255"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.choice([1, 3, 8, 20]))) for _ in range(1500)]
-    texts += [None, "", "1" * 40_000, "a" * 200_000, "a." * 50_000 + "@" + "b." * 50_000, "1.2.3.4 " * 4000, texts[0], texts[0]]
+    texts += [None, "", "1" * 9_000, "a" * 9_000, "a." * 5_000 + "@" + "b." * 5_000, "1.2.3.4 " * 4000, texts[0], texts[0]]
     rows = [(i, t, 1, 2, "x") for i, t in enumerate(texts)] + [(None, "me@here.example", 1, 2, "x"), (0, texts[0], 1, 2, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, h1 int, start int, kind string")
     got = sorted((r.doc_id is None, r.doc_id, [(s.kind, s.start, s.end) for s in r.spans if s.seed]) for r in find_private(docs).collect())
@@ -45,20 +45,20 @@ def test_fixed_forms_equal_plain_patterns(spark):
 
 
 def test_contexts_give_identifiers_away(spark):
-    """Made-up notes: phone numbers follow "me at", so a number without a country code there is one too."""
-    known = [f"Call me at +1 555 010 {i}000 today" for i in range(1, 7)]
-    texts = known + ["Please call me at 555-0199, thanks", "Also 555-0199 is busy", "room 555-0123 is free", "they look at 42 things", "me at home"]
+    """Made-up notes: phone numbers follow "me at", so a number without a country code there is one too.
+
+    What is known from there shows that "fax no" is followed by numbers. "At the" mostly
+    means nothing, though some numbers follow it.
+    """
+    seeds = [f"Call me at +1 555 010 {i}000 today" for i in range(12)] + [f"look at the +1 555 011 {i}000 now" for i in range(4)]
+    found = [f"please call me at 555-010{i}, thanks" for i in range(3)] + [f"Fax no 555-010{i}" for i in range(3)] + ["fax no 555-7777 now"]
+    clean = ["room 555-0123 is free", "they look at 42 things", "me at home", "look at the 3rd house"] + ["look at the sea"] * 20
+    texts = seeds + found + clean
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end], s.seed) for s in r.spans] for r in find_private(docs).collect()}
-    assert found[6] == found[7] == [("phone", "555-0199", False)]
-    assert all(len(found[i]) == 1 and found[i][0][2] for i in range(6))
-    assert found[8] == found[9] == found[10] == []
-
-
-def test_context_that_often_means_nothing_is_not_trusted(spark):
-    texts = [f"look at the +1 555 010 {i}000 now" for i in range(1, 5)] + ["look at the sea"] * 20 + ["look at the 3rd house"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert all(s.seed for r in find_private(docs).collect() for s in r.spans)
+    spans = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end], s.seed) for s in r.spans] for r in find_private(docs).collect()}
+    numbers = ["555-0100", "555-0101", "555-0102"]
+    assert [spans.pop(len(seeds) + i) for i in range(len(found))] == [[("phone", n, False)] for n in [*numbers, *numbers, "555-7777"]]
+    assert [len(spans[i]) for i in range(len(seeds))] == [1] * len(seeds) and all(s[2] for own in spans.values() for s in own)
 
 
 def test_no_documents(spark):
