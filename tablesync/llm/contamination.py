@@ -22,9 +22,12 @@ SPAN = 8
 EXCERPT = 13
 
 
+_BETWEEN = r"[^\p{L}\p{N}]+"
+
+
 def _words(text: str) -> Column:
     """Runs of letters and digits in lower case; an empty word may stand at either end."""
-    return F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+")
+    return F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), _BETWEEN)
 
 
 def _seeds(rows: DataFrame, place: str) -> DataFrame:
@@ -36,11 +39,17 @@ def _seeds(rows: DataFrame, place: str) -> DataFrame:
     return spans.select(*others, place, F.explode(F.array(*picked)).alias("seed"))
 
 
-def _runs(rows: DataFrame, place: str, lengths: list[int]) -> DataFrame:
-    """One row for each place and length of a run of ``rows.words``: the other columns, ``place`` and the run's hash as ``seed``."""
-    others = [c for c in rows.columns if c != "words"]
-    starts = rows.select(*others, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias(place))
-    return starts.select(*others, place, F.explode(F.array(*(F.xxhash64(F.slice("words", F.col(place) + 1, n)) for n in lengths))).alias("seed"))
+def _filled_lines(docs: DataFrame, short: DataFrame) -> DataFrame:
+    """(id, item, first) where a line has the words of one of the ``short`` items and no others."""
+    line = F.posexplode(F.split(F.lower("text"), "\n")).alias("k", "line")
+    words = F.filter(F.split("line", _BETWEEN), lambda w: w != "")
+    lines = docs.select("id", line).select("id", "k", words.alias("words")).where(F.size("words").between(1, SPAN - 1))
+    found = lines.select("id", "k", F.xxhash64("words").alias("seed")).join(counted_side(short.select("item", F.xxhash64("words").alias("seed"))), "seed")
+    lines = F.split("text", "\n")
+    before = F.concat(F.array_join(F.slice(lines, 1, F.col("k")), "\n"), F.lit("\n"), F.regexp_extract(F.get(lines, F.col("k")), f"^{_BETWEEN}", 0))
+    # The first line has no break before it.
+    first = F.size(F.split(F.when(F.col("k") == 0, F.substr(before, F.lit(2))).otherwise(before), _BETWEEN)) - 1
+    return docs.join(counted_side(found.select("id", "item", "k")), "id").select("id", "item", first.alias("first"))
 
 
 def _standing(reach: Column) -> Column:
@@ -84,7 +93,8 @@ def find_overlaps(
     equals: first_word is where the item begins (below 0 if its beginning is cut
     off), overlap the share of its words that stand exactly in line from there, which
     is below ``share`` for excerpts and items with a gap. Items of fewer than eight
-    words are found word for word only. NULL or empty texts and rows with a NULL id
+    words say too little inside a sentence: they are found where they fill a line or a
+    text of their own, word for word. NULL or empty texts and rows with a NULL id
     are not matched. Repeated rows count once each for their id; other columns are
     not looked at.
     """
@@ -92,12 +102,12 @@ def find_overlaps(
     tests = tests.select("item", F.filter("words", lambda w: w != "").alias("words")).where("item is not null").distinct()
     texts = docs.select(F.col(id_column).alias("id"), _words(text_column).alias("words")).where("id is not null")
     seeds, places = _seeds(tests, "j"), _seeds(texts, "i")
+    hits = places.join(counted_side(seeds.distinct()), "seed").select("id", "item", (F.col("i") - F.col("j")).alias("first"))
     short = tests.where(F.size("words").between(1, SPAN - 1))
-    lengths = sorted(r["n"] for r in short.select(F.size("words").alias("n")).distinct().collect())
-    if lengths:
-        seeds = seeds.unionByName(short.select("item", F.lit(0).alias("j"), F.xxhash64("words").alias("seed")))
-        places = places.unionByName(_runs(texts, "i", lengths))
-    hits = places.join(counted_side(seeds.distinct()), "seed").select("id", "item", (F.col("i") - F.col("j")).alias("first")).distinct()
+    if not short.isEmpty():
+        raw = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+        hits = hits.unionByName(_filled_lines(raw, short))
+    hits = hits.distinct()
 
     laid = (
         texts.join(counted_side(hits), "id")

@@ -84,8 +84,9 @@ def language(text: Column, dictionaries: Mapping[str, bytes], margin: float = 0.
     first in ``dictionaries`` of equals), ``und`` for a text that is NULL or has
     no letter, or if no language was learned. score (0 to 1) is 0 where the best
     two compress alike and 1 where the runner-up needs half as many bytes again.
-    rejected marks ``und`` and texts whose runner-up needs less than ``margin`` (a
-    share) more bytes.
+    rejected marks ``und`` and texts whose runner-up surely needs less than ``margin``
+    (a share) more bytes: sizes are whole bytes, so one byte more is allowed for. A
+    few words are therefore never rejected for their margin.
     """
     learned = tuple(dictionaries.items())
 
@@ -113,4 +114,4 @@ def _classify(text: str, compressors: list, margin: float) -> tuple[str, float,
     sizes = sorted((sum(len(c.compress(block)) for block in blocks), i) for i, (_, c) in enumerate(compressors))
     best, lang = sizes[0][0], compressors[sizes[0][1]][0]
     lead = (sizes[1][0] - best) / best if len(sizes) > 1 else 1.0
-    return lang, min(1.0, 2 * lead), lead < margin
+    return lang, min(1.0, 2 * lead), lead + 1 / best < margin

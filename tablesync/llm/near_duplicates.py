@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.arrays import NOT_SPACE, combine, lower_ascii, mix, ragged, running_hash, span_hash, text_blocks, word_spans
+from tablesync.llm.components import components
 from tablesync.llm.links import linked_components
+from tablesync.llm.sizes import counted_side
 from tablesync.session import cut_lineage
 
 _U = np.uint64
@@ -58,7 +60,7 @@ def _band_hashes(hashes: np.ndarray, starts: np.ndarray, bands: int, rows: int)
 
 
 def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """(id, size, low, high, bands): set size, 128-bit fingerprint of the set and band hashes."""
+    """(id, node, size, low, high, bands): set size, 128-bit fingerprint of the set and band hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,11 +76,17 @@ def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame
                     prints[1, filled] = np.add.reduceat(mix(hashes + _U(2)), starts)
                     found[filled] = _band_hashes(hashes, starts, bands, rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes), *(pa.array(p.view(np.int64)) for p in prints), ragged(found.view(np.int64).ravel(), np.arange(len(sizes) + 1) * bands, pa.int64())],
-                    names=["id", "size", "low", "high", "bands"],
+                    [part.column("id"), part.column("node"), pa.array(sizes), *(pa.array(p.view(np.int64)) for p in prints), ragged(found.view(np.int64).ravel(), np.arange(len(sizes) + 1) * bands, pa.int64())],
+                    names=["id", "node", "size", "low", "high", "bands"],
                 )
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, size long, low long, high long, bands array<long>")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, node long, size long, low long, high long, bands array<long>")
+
+
+def _joined_ids(roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """``roots`` with the (id, node) rows of ``texts`` that share an id linked too."""
+    shared = texts.join(texts.groupBy("id").agg(F.min("node").alias("other")), "id").select("node", "other")
+    return components(roots.unionByName(shared.withColumnRenamed("other", "root")))
 
 
 def near_duplicates(
@@ -96,26 +104,31 @@ def near_duplicates(
     100 * |A and B| >= ``percent`` * |A or B| for their sets of ``width``-word
     shingles; component_id is the smallest id that links lead to, and kept marks
     the row that has it. A text that is NULL, empty or blank has no shingles and
-    stays alone; repeated ids with different texts count as linked; rows with a
+    stays alone; texts of one id belong together, whatever they say; rows with a
     NULL id join no component but that of an equal text. With the given bands, a
     pair at a similarity of 0.85 is missed once in 80,000 times, one at 0.8 once in
     1,300, and nearly always only where no other pair joins the two.
     """
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    source = docs.select(F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("node"), F.col(text_column).alias("text"))
     signed = cut_lineage(_signatures(source, width, bands, rows))
     named = signed.where("size > 0 and id is not null")
-    classes = named.groupBy("low", "high").agg(F.min("id").alias("node"))
-    firsts = named.join(classes.select(F.col("node").alias("id"), "low", "high"), ["id", "low", "high"], "left_semi")
-    members = firsts.select(F.col("id").alias("node"), F.posexplode("bands").alias("band", "hash")).select(F.xxhash64("band", "hash").alias("bucket"), "node")
+    # One text stands for all with an equal set.
+    classes = cut_lineage(named.groupBy("low", "high").agg(F.min("node").alias("node"), F.min("id").alias("first")))
+    firsts = named.join(classes.select("node", "low", "high"), ["node", "low", "high"], "left_semi")
+    members = firsts.select("node", F.posexplode("bands").alias("band", "hash")).select(F.xxhash64("band", "hash").alias("bucket"), "node").distinct()
 
     def sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ((_, data, offsets),) = text_blocks(pa.record_batch({"text": texts}), "text", max_bytes=1 << 62)
         return shingle_sets(data, offsets, width)
 
-    texts = source.select(F.col("id").alias("node"), F.col("text").alias("content"))
-    roots = linked_components(members, texts, sets, percent)
-    placed = classes.join(roots, "node", "left").select("low", "high", F.coalesce("root", "node").alias("node"))
-    joined = signed.join(placed, ["low", "high"], "left")
+    roots = linked_components(members, source.select("node", F.col("text").alias("content")), sets, percent)
+    repeated = named.groupBy("id").agg(F.min("low").alias("l"), F.max("low").alias("h")).where("l < h").select("id")
+    if not repeated.isEmpty():
+        roots = _joined_ids(roots, named.drop("node").join(counted_side(repeated), "id").join(classes.drop("first"), ["low", "high"]).select("id", "node"))
+    groups = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    components_of = groups.join(groups.groupBy("root").agg(F.min("first").alias("component")), "root")
+    placed = components_of.select("low", "high", F.col("component").alias("node"))
+    joined = signed.drop("node").join(placed, ["low", "high"], "left")
     component = F.when(F.col("size") > 0, F.coalesce("node", "id")).otherwise(F.col("id"))
     return joined.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), component.alias("component_id")).withColumn(
         "kept", F.col(id_column).eqNullSafe(F.col("component_id"))

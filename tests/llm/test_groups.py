@@ -135,13 +135,21 @@ def test_excerpts_and_items_with_gaps_are_found(spark):
     assert found == {(0, 1), (1, 1), (2, 1), (3, 2), (4, 2), (7, 1)}
 
 
-def test_items_of_a_few_words_are_found_as_a_whole(spark):
+def test_items_of_a_few_words_fill_a_line_of_their_own(spark):
     # Made-up questions and texts.
-    texts = ["So: who painted the blue door? Nobody.", "who painted the blue", "Zyx", "who painted the red door", "blue door", ""]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    texts = ["So: who painted the blue door? Nobody.", "Quiz\n- who painted the blue door?\nNobody", "zyx ", "a zyx", "blue door", "", None, "\n\n Zyx!\nyes"]
+    docs = spark.createDataFrame([*enumerate(texts), (2, "other")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "Who painted the blue door?"), (2, "zyx"), (3, "?")], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.first_word, r.n_words, r.overlap) for r in contamination.find_overlaps(docs, items).collect()}
-    assert {(i, item, n, overlap) for i, item, _, n, overlap in found} == {(0, 1, 5, 1.0), (2, 2, 1, 1.0)}
+    assert found == {(1, 1, 1, 5, 1.0), (2, 2, 0, 1, 1.0), (7, 2, 1, 1, 1.0)}
+
+
+def test_texts_of_one_id_belong_together(spark):
+    """Documents 1 and 3 resemble different texts of document 2."""
+    a, b = (" ".join(f"{w}{k}" for k in range(60)) for w in "ab")
+    docs = spark.createDataFrame([(1, a), (2, a + " end"), (2, b), (3, b + " end"), (4, "something else"), (None, b)], "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.component_id) for r in near_duplicates.near_duplicates(docs).collect())
+    assert found == [(0, 1), (1, 1), (2, 1), (2, 1), (3, 1), (4, 4)]
 
 
 def test_empty_tables(docs):
