@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablesync.operators import changelog as cl
+from tablesync.operators import ordered
 from tablesync.operators.keys import join_on_keys
 from tablesync.operators.merge import key_history
 
@@ -165,3 +166,28 @@ def daily_book(log: DataFrame, repayments: DataFrame, first: dt.date, last: dt.d
     ).where("loans > 0")
     days = F.explode(F.sequence("day", F.date_sub(F.coalesce("next", end), 1))).alias("day")
     return book.select(days, "product_id", "loans", "open_loans", F.col("outstanding").cast("decimal(38,2)").alias("outstanding"))
+
+
+def statement(log: DataFrame, payments: DataFrame, bucket_seconds: int = 30 * 86_400) -> DataFrame:
+    """Each repayment with the loan's terms in force when it was made and the balance it left.
+
+    Loan versions and repayments are put in one order per loan, and a single scan carries
+    the latest version and the sum paid forward.  A loan with very many of either is
+    spread over many tasks, and no repayment is compared with more than one version.
+    """
+    terms = F.struct("valid_from", "valid_to", "interest_rate", F.col("amount").alias("loan_amount"), "interest", "is_paid_off")
+    # Of versions that start together only the last can be in force.
+    versions = key_history(without_null_keys(log, ["id"]), ["id"]).where("valid_to is null or valid_to > valid_from")
+    versions = versions.select(F.col("id").alias("loan_id"), F.col("valid_from").alias("at"), F.lit(0).alias("paying"), F.lit(0).cast("bigint").alias("id"), terms.alias("__terms"))
+    paid = payments.select("loan_id", F.col("created_at").alias("at"), F.lit(1).alias("paying"), "id", "amount")
+    both = versions.unionByName(paid, allowMissingColumns=True)
+    bucket = F.floor(F.unix_seconds("at") / F.lit(bucket_seconds))
+    scanned = ordered.scan(both, ["loan_id"], ["at", "paying", "id"], bucket, forward={"terms": "__terms"}, sums={"paid": "amount"}).where("paying = 1")
+    in_force = F.when(F.col("terms.valid_to").isNull() | (F.col("terms.valid_to") > F.col("at")), F.col("terms"))
+    rows = scanned.withColumn("t", in_force)
+    names = ("valid_from", "interest_rate", "loan_amount", "interest", "is_paid_off")
+    balance = F.col("t.loan_amount").cast("decimal(38,2)") + F.col("t.interest") - F.col("paid")
+    return rows.select(
+        "id", "loan_id", F.col("at").alias("created_at"), "amount", *[F.col(f"t.{n}").alias(n) for n in names],
+        F.col("paid").cast("decimal(38,2)").alias("paid"), balance.cast("decimal(38,2)").alias("balance"),
+    )

@@ -4,7 +4,7 @@ A naive ``Window.partitionBy(stream).orderBy(seq)`` sends a whole stream (or a
 whole hot key) to one task.  These scans split the order into buckets
 (``seq div N``, a time slice, ...), work inside each bucket in parallel, and
 stitch buckets together through a per-bucket summary that is itself tiny (one
-row per bucket).  Three scans are offered, all in one pass:
+row per bucket).  These scans are offered, all in one pass:
 
 * ``forward``  - last non-NULL value at or before each row (carry forward)
 * ``backward`` - first non-NULL value strictly after each row (carry backward)
@@ -12,6 +12,7 @@ row per bucket).  Three scans are offered, all in one pass:
   the column is never NULL)
 * ``counts``   - running count of rows matching a condition, up to and
   including each row
+* ``sums``     - running sum of a column, up to and including each row
 * ``segments`` - the same count restarted at every row matching a reset
   condition (rows since the last reset)
 
@@ -55,12 +56,14 @@ def scan(
     counts: Mapping[str, Column] | None = None,
     previous: Mapping[str, str] | None = None,
     segments: Mapping[str, tuple[Column, Column]] | None = None,
+    sums: Mapping[str, str] | None = None,
 ) -> DataFrame:
     segments = dict(segments or {})
     previous = dict(previous or {})
     forward = dict(forward or {})
     backward = dict(backward or {})
     counts = dict(counts or {})
+    sums = dict(sums or {})
     order = [F.col(c) for c in order_cols]
     # Partition keys as non-NULL (is-null flag, value-or-sentinel) pairs: NULL
     # keys group together, and the windows, the summary and the final join all
@@ -72,6 +75,8 @@ def scan(
         part += [f"__pn{i}", f"__pv{i}"]
     for name, cond in counts.items():
         d = d.withColumn(f"__hit_{name}", F.when(cond, F.lit(1)).otherwise(F.lit(0)))
+    for name, src in sums.items():
+        d = d.withColumn(f"__hit_{name}", F.coalesce(F.col(src), F.lit(0)))
     for name, (hit, reset) in segments.items():
         d = d.withColumn(f"__hit_{name}", F.when(hit, F.lit(1)).otherwise(F.lit(0)))
         d = d.withColumn(f"__rst_{name}", F.when(reset, F.lit(1)).otherwise(F.lit(0)))
@@ -89,7 +94,7 @@ def scan(
     strictly_before = inner.rowsBetween(Window.unboundedPreceding, -1)
     for name, src in previous.items():
         d = d.withColumn(f"__loc_{name}", F.last(F.col(src), ignorenulls=True).over(strictly_before))
-    for name in counts:
+    for name in (*counts, *sums):
         d = d.withColumn(f"__loc_{name}", F.sum(f"__hit_{name}").over(upto))
     for name in segments:
         d = d.withColumn(f"__hc_{name}", F.sum(f"__hit_{name}").over(upto))
@@ -105,7 +110,7 @@ def scan(
         aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), ordering)).alias(f"__s_{name}"))
     for name, src in backward.items():
         aggs.append(F.min_by(F.col(src), F.when(F.col(src).isNotNull(), ordering)).alias(f"__s_{name}"))
-    for name in counts:
+    for name in (*counts, *sums):
         aggs.append(F.sum(f"__hit_{name}").alias(f"__s_{name}"))
     for name in segments:
         # Per bucket: whether it resets, its hits, and its hits after its last reset.
@@ -124,7 +129,7 @@ def scan(
         carry.append(F.last(f"__s_{name}", ignorenulls=True).over(before).alias(f"__in_{name}"))
     for name in backward:
         carry.append(F.last(f"__s_{name}", ignorenulls=True).over(later).alias(f"__in_{name}"))
-    for name in counts:
+    for name in (*counts, *sums):
         carry.append(F.coalesce(F.sum(f"__s_{name}").over(before), F.lit(0)).alias(f"__in_{name}"))
     for name in segments:
         total_before = F.coalesce(F.sum(f"__st_{name}").over(before), F.lit(0))
@@ -147,6 +152,8 @@ def scan(
         out = out.withColumn(name, F.coalesce(f"__loc_{name}", f"__in_{name}"))
     for name in counts:
         out = out.withColumn(name, (F.col(f"__loc_{name}") + F.col(f"__in_{name}")).cast("bigint"))
+    for name in sums:
+        out = out.withColumn(name, F.col(f"__loc_{name}") + F.col(f"__in_{name}"))
     for name in segments:
         seen_reset = F.col(f"__rs_{name}") > 0
         local = F.col(f"__hc_{name}") - F.col(f"__hr_{name}")

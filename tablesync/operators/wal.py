@@ -310,6 +310,28 @@ def change_events(decoded: DataFrame, relations: DataFrame, transactions: DataFr
     return rows.select(*cols).unionByName(trunc.select(*cols))
 
 
+def unplaced_cells(decoded: DataFrame, relations: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Cells of change events that no column takes, one row per cell, with the reason.
+
+    ``unknown_relation``: no Relation came before the change (a truncate, or a change
+    without cells, has one row without value); ``no_column``: the tuple has more cells
+    than the relation has columns.  ``position`` counts cells from 1.
+    """
+    known = F.coalesce(F.size("columns"), F.lit(0))
+    rows = row_events(decoded, relations).where(F.col("columns").isNull() | (F.size("tuple") > known))
+    cells = F.transform("tuple", lambda c, i: F.struct((i + 1).alias("position"), c["value"].alias("value")))
+    beyond = rows.select(*FRAME_KEY, "fqn", "op", F.explode_outer(F.slice(cells, known + 1, F.greatest(F.size("tuple"), F.lit(1)))).alias("cell"))
+    truncated = (
+        decoded.where(F.col("tag") == "T").select(*FRAME_KEY, F.explode("trunc_oids").alias("rel_oid"))
+        .join(relations.where(F.col("rel").isNull()), [*FRAME_KEY, "rel_oid"])
+        .select(*FRAME_KEY, F.lit(None).cast("string").alias("fqn"), F.lit("T").alias("op"), F.lit(None).cast(beyond.schema["cell"].dataType).alias("cell"))
+    )
+    reason = F.when(F.col("fqn").isNull(), F.lit("unknown_relation")).otherwise(F.lit("no_column"))
+    return beyond.unionByName(truncated).join(transactions, list(FRAME_KEY)).select(
+        "stream", "fqn", "__tx_lsn", "__m_ord", F.col("op").alias("__m_op"), reason.alias("reason"), "cell.position", F.lit(None).cast("string").alias("column"), "cell.value"
+    )
+
+
 def framing_violations(decoded: DataFrame, bucket_size: int = SEQ_BUCKET) -> DataFrame:
     """Frames that break transaction framing, one row per (frame, violation).
 

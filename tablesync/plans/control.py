@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tablesync.operators import catalog
 from tablesync.operators import changelog as cl
 from tablesync.operators import merge as mg
-from tablesync.session import use_utc, work_dir
+from tablesync.session import cut_lineage, path_exists, use_utc, work_dir
 from tablesync.sources.replica import ReplicaStore
 from tablesync.sources.tables import read_table
 
@@ -137,20 +137,33 @@ def run_daily_merge(
 LOGS = {("lending", "public", "loan"): "loan_changes"}
 
 
-def daily_incremental_merge(spark: SparkSession, root: str, cutoff="2025-03-01 00:00") -> DataFrame:
+def stored_control(spark: SparkSession, folder: str) -> tuple[DataFrame | None, int]:
+    """The control table as the last run below ``folder`` left it, and its version; (None, 0) before the first."""
+    if not path_exists(spark, f"{folder}/_control"):
+        return None, 0
+    versions = spark.read.parquet(f"{folder}/_control")
+    newest = versions.agg(F.max("v")).first()[0]
+    return cut_lineage(versions.where(F.col("v") == newest).drop("v")), newest
+
+
+def daily_incremental_merge(spark: SparkSession, root: str, cutoff="2025-03-01 00:00", folder: str | None = None) -> DataFrame:
     """Scheduled merge of every control row up to ``cutoff``; returns the run report.
 
-    Each replica starts from its state at its stored cutoff; the updated
-    control table is written next to the replicas.
+    A replica that does not exist yet starts from its table's state at the stored
+    cutoff.  Replicas and the updated control table stay below ``folder`` (default: a
+    new one), and a run that is given an earlier run's folder goes on from there.  Each
+    run that merged something adds a version of the control table; of two runs at once
+    the second to finish fails, and its merges, repeated by the next run, do no harm.
     """
     use_utc(spark)
-    control = read_table(spark, root, "merge_control")
+    base = folder or work_dir(spark, "daily-merge")
+    control, version = stored_control(spark, base)
+    control = read_table(spark, root, "merge_control") if control is None else control
     keys = catalog.table_keys(
         read_table(spark, root, "catalog_columns"),
         read_table(spark, root, "catalog_indexes"),
         read_table(spark, root, "catalog_attributes"),
     )
-    base = work_dir(spark, "daily-merge")
     logs, stores = {}, {}
     for row in control.collect():
         name = (row.database, row.schema, row.table)
@@ -165,11 +178,12 @@ def daily_incremental_merge(spark: SparkSession, root: str, cutoff="2025-03-01 0
         key_list = [r.key_cols for r in keys.where(
             (F.col("database") == row.database) & (F.col("schema") == row.schema) & (F.col("table") == row.table)
         ).collect() if r.key_cols]
-        if key_list and row.is_active:
+        if key_list and row.is_active and not store.exists():
             store.write_full(cl.state_as_of(log, key_list[0], last), last)
         stores[name] = store
     report, new_control = run_daily_merge(spark, control, keys, logs, stores, cutoff)
-    new_control.write.mode("errorifexists").parquet(f"{base}/_control")
+    if version == 0 or not report.where("action = 'merged'").isEmpty():
+        new_control.write.mode("errorifexists").parquet(f"{base}/_control/v={version + 1}")
     return report
 
 

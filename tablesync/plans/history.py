@@ -40,6 +40,11 @@ def loan_book_daily(spark: SparkSession, root: str, first=dt.date(2025, 1, 2), l
     return history.daily_book(_log(spark, root), read_table(spark, root, "repayments"), first, last)
 
 
+def loan_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Each repayment with the loan's terms in force when it was made and the balance it left."""
+    return history.statement(_log(spark, root), read_table(spark, root, "repayments"))
+
+
 def bootstrap_and_merge(
     spark: SparkSession, root: str, snapshot_start="2025-02-15 00:00", until="2025-03-01 00:00", replica: str | None = None
 ) -> DataFrame:

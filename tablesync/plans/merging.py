@@ -144,11 +144,13 @@ def merge_backfill(
     root: str,
     table=("lending", "public", "loan"),
     until="2025-03-01 00:00",
+    replica: str | None = None,
 ) -> DataFrame:
     """Catch up after a stop: one merge per missed day, each committed with its cutoff.
 
-    Starts from the stored cutoff in the control table; a rerun resumes from
-    the replica's last committed cutoff.  The missed events are laid out by
+    Starts from the stored cutoff in the control table.  With ``replica`` naming the
+    folder of an earlier run's replica, it goes on from the cutoff committed there and
+    reports only the days that it merged itself.  The missed events are laid out by
     commit date first, so each merge reads its own days and not the whole log.
     Reports rows, inserts and deletes per day.
     """
@@ -157,11 +159,14 @@ def merge_backfill(
 
     log = _log(spark, root)
     control = read_table(spark, root, "merge_control")
-    row = control.where(
-        (F.col("database") == table[0]) & (F.col("schema") == table[1]) & (F.col("table") == table[2])
-    ).select("last_cutoff_ts").first()
-    start = cl.collected_instant(row.last_cutoff_ts) if row and row.last_cutoff_ts else cl.EPOCH
-    store = _replica_at(spark, log, start, "loan-backfill")
+    store = ReplicaStore(spark, replica or work_dir(spark, "loan-backfill"), LOAN_PARTITION, list(LOAN_KEYS))
+    if not store.exists():
+        row = control.where(
+            (F.col("database") == table[0]) & (F.col("schema") == table[1]) & (F.col("table") == table[2])
+        ).select("last_cutoff_ts").first()
+        merged = cl.collected_instant(row.last_cutoff_ts) if row and row.last_cutoff_ts else cl.EPOCH
+        store.write_full(cl.state_as_of(log, LOAN_KEYS, merged), merged)
+    start = cl.collected_instant(store.cutoff())
     path = work_dir(spark, "log")
     append_log(spark, cl.log_window(log, start, until, ops=None), path)
     missed = spark.read.schema(cl.with_commit_date(log).schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tablesync.functions.jsontext import canonical_json
 from tablesync.operators import changelog as cl
 from tablesync.operators import schema
-from tablesync.plans.logs import append_log, read_log
+from tablesync.plans.logs import append_log, log_name, read_log
 from tablesync.session import cut_lineage, path_exists, use_utc, work_dir
 from tablesync.sources import spool
 from tablesync.sources.tables import read_table
@@ -101,12 +101,6 @@ def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
     return schema.schema_drift(_events(spark, root))
 
 
-def log_name(fqn: str) -> str:
-    """``db.schema.table`` -> ``log__db.schema__table``."""
-    db, sch, table = fqn.split(".", 2)
-    return f"log__{db}.{sch}__{table}"
-
-
 def load_spool(spark: SparkSession, lines: DataFrame, logs_root: str, limit: int = spool.MAX_ROW_BYTES) -> DataFrame:
     """Load spool lines into one typed, day-partitioned change log per table.
 

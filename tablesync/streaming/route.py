@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import changelog as cl
 from tablesync.operators import schema
-from tablesync.plans.logs import append_log, read_log
+from tablesync.plans.logs import append_log, log_name, read_log
 from tablesync.session import path_exists
 from tablesync.sources import spool
 from tablesync.streaming.common import committed, file_stream, mark_committed, run_until_caught_up
 
 
-def log_name(fqn: str) -> str:
-    """``db.schema.table`` -> ``log__db.schema__table``."""
-    db, sch, table = fqn.split(".", 2)
-    return f"log__{db}.{sch}__{table}"
-
-
 def route_batch(out: str):
     """``foreachBatch`` handler: split by ``__tb.fqn`` and append each part to its own log.
 
