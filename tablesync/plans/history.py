@@ -12,6 +12,7 @@ from tablesync.plans.control import backfill_days
 from tablesync.plans.logs import append_log
 from tablesync.plans.merging import LOAN_KEYS, LOAN_LOG, LOAN_PARTITION
 from tablesync.session import use_utc, work_dir
+from tablesync.sources.compacted import BASE, CompactedLog
 from tablesync.sources.replica import ReplicaStore
 from tablesync.sources.tables import read_table
 
@@ -45,6 +46,16 @@ def loan_statement(spark: SparkSession, root: str) -> DataFrame:
     return history.statement(_log(spark, root), read_table(spark, root, "repayments"))
 
 
+def log_compaction(spark: SparkSession, root: str, horizon="2025-02-15 00:00") -> DataFrame:
+    """Fold the loan log up to ``horizon`` into one base row per live loan; later events stay as they are."""
+    log = _log(spark, root)
+    folder = work_dir(spark, "log")
+    append_log(spark, log, folder)
+    compacted = CompactedLog(spark, work_dir(spark, "compacted"), folder, LOAN_KEYS)
+    compacted.compact(horizon)
+    return compacted.events().select(*log.columns, BASE)
+
+
 def bootstrap_and_merge(
     spark: SparkSession, root: str, snapshot_start="2025-02-15 00:00", until="2025-03-01 00:00", replica: str | None = None
 ) -> DataFrame:

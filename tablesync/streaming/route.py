@@ -27,7 +27,9 @@ def route_batch(out: str):
         if committed(spark, out, batch_id):
             return
         parsed = spool.parse_envelope(batch).dropDuplicates(["fqn", *cl.EVENT_IDENTITY]).persist()
-        for row in schema.latest_schema(parsed).collect():
+        tables = schema.latest_schema(parsed).collect()
+        spark.createDataFrame([(row.fqn,) for row in tables], "fqn string").write.mode("append").parquet(f"{out}/_tables")
+        for row in tables:
             path = f"{out}/logs/{log_name(row.fqn)}"
             part = spool.typed_data(parsed.where(F.col("fqn") == row.fqn), list(zip(row.columns, row.dtypes)))
             part = part.select(*cl.ENVELOPE, *row.columns)
@@ -49,15 +51,12 @@ def route_batch(out: str):
 def routed_events(spark: SparkSession, out: str) -> DataFrame:
     """Every routed event once: table, identity, log name and commit time."""
     rows = []
-    if path_exists(spark, f"{out}/logs"):
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{out}/logs")
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            log = read_log(spark, f"{out}/logs/{name}")
-            fqn = name[len("log__"):].replace("__", ".", 1)
-            rows.append(log.select(F.lit(fqn).alias("fqn"), *cl.EVENT_IDENTITY, F.lit(name).alias("log_name"), cl.COMMIT_TS))
+    if path_exists(spark, f"{out}/_tables"):
+        for fqn in sorted(r.fqn for r in spark.read.parquet(f"{out}/_tables").distinct().collect()):
+            name = log_name(fqn)
+            if path_exists(spark, f"{out}/logs/{name}"):
+                log = read_log(spark, f"{out}/logs/{name}")
+                rows.append(log.select(F.lit(fqn).alias("fqn"), *cl.EVENT_IDENTITY, F.lit(name).alias("log_name"), cl.COMMIT_TS))
     if not rows:
         return spark.createDataFrame([], "fqn string, __tx_lsn bigint, __m_ord bigint, __m_op string, log_name string, __tx_commit_ts timestamp")
     out_df = rows[0]

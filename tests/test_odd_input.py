@@ -10,9 +10,9 @@ from tablesync.streaming.capture import typed_by_relation
 
 
 def test_serial_dates_out_of_range_are_marked(spark):
-    cells = spark.createDataFrame([("45000",), ("99999999999",), ("-1",), (None,)], "c string")
+    cells = spark.createDataFrame([("45000",), ("99999999999",), ("-1",), ("-700000",), (None,)], "c string")
     value, bad = sheets.cast_cell(F.col("c"), "serial_date")
-    assert [(str(r[0]), r[1]) for r in cells.select(value, bad).collect()] == [("2023-03-15", False), ("None", True), ("None", True), ("None", False)]
+    assert [(str(r[0]), r[1]) for r in cells.select(value, bad).collect()] == [("2023-03-15", False), ("None", True), ("1899-12-29", False), ("None", True), ("None", False)]
 
 
 def test_any_byte_is_a_letter(spark):
