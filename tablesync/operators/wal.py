@@ -20,6 +20,8 @@ table is spread over many tasks; no window covers a whole stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -276,8 +278,13 @@ def row_events(decoded: DataFrame, relations: DataFrame) -> DataFrame:
     )
 
 
-def change_events(decoded: DataFrame, relations: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Envelope-carrying change events inside transactions: I, B, U, D and one T per table."""
+def change_events(
+    decoded: DataFrame, relations: DataFrame, transactions: DataFrame, origin: Sequence[str] = ()
+) -> DataFrame:
+    """Envelope-carrying change events inside transactions: I, B, U, D and one T per table.
+
+    ``origin`` names columns of the frame to keep besides (``seq``, ``rel_oid``).
+    """
     rows = row_events(decoded, relations).join(transactions, list(FRAME_KEY))
     trunc = (
         decoded.where(F.col("tag") == "T")
@@ -306,6 +313,7 @@ def change_events(decoded: DataFrame, relations: DataFrame, transactions: DataFr
         "__tx_id",
         "cells",
         "unchanged",
+        *origin,
     ]
     return rows.select(*cols).unionByName(trunc.select(*cols))
 
@@ -413,24 +421,33 @@ def unchanged_fill(events: DataFrame, key: str = "id", bucket_seconds: int = 360
     return found.select(*FRAME_KEY, F.col("__key").alias(key), "column", F.coalesce("__own", "value").alias("value"))
 
 
-def relation_guard(decoded: DataFrame) -> DataFrame:
+def first_listings(decoded: DataFrame) -> DataFrame:
+    """Every column of every relation with the frame that listed it first and its type there."""
+    listed = decoded.where(F.col("tag") == "R").select("stream", "rel_oid", "seq", F.posexplode("rel_columns").alias("pos", "c"))
+    return earliest_listings(listed.select("stream", "rel_oid", "c.name", "seq", "pos", "c.type_oid", "c.type_mod"))
+
+
+def earliest_listings(listings: DataFrame) -> DataFrame:
+    """One row per column of a relation: its earliest listing."""
+    first = F.min(F.struct("seq", "pos", "type_oid", "type_mod")).alias("first")
+    return listings.groupBy("stream", "rel_oid", "name").agg(first).select("stream", "rel_oid", "name", "first.*")
+
+
+def relation_guard(decoded: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Whether capture may go on after each Relation frame: tables may only gain columns.
 
     A column is known from the first frame of its stream and relation that lists it, with
     that frame's type.  Each relation's known columns are gathered once (a table has few)
-    and compared with all its frames, so no frame waits for the one before it.
+    and compared with all its frames, so no frame waits for the one before it.  ``known``
+    has the ``first_listings`` of these and all earlier frames, if ``decoded`` lacks some.
     """
     frames = decoded.where(F.col("tag") == "R").dropDuplicates(list(FRAME_KEY)).select(
         *FRAME_KEY, "rel_oid", F.concat_ws(".", "stream", "rel_schema", "rel_name").alias("fqn"), F.col("rel_columns").alias("listed")
     )
     relation = ["stream", "rel_oid"]
-    first = F.min(F.struct("seq", "pos", "c.type_oid", "c.type_mod")).alias("first")
-    known = (
-        frames.select("stream", "rel_oid", "seq", F.posexplode("listed").alias("pos", "c"))
-        .groupBy(*relation, F.col("c.name").alias("name"))
-        .agg(first)
-        .groupBy(*relation)
-        .agg(F.sort_array(F.collect_list(F.struct("first.*", "name"))).alias("known"))
+    listings = first_listings(decoded) if known is None else known
+    known = listings.groupBy(*relation).agg(
+        F.sort_array(F.collect_list(F.struct("seq", "pos", "type_oid", "type_mod", "name"))).alias("known")
     )
     both = frames.join(known, relation, "left").withColumn("earlier", F.filter("known", lambda k: k["seq"] < F.col("seq")))
 
