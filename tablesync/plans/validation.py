@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.numeric import numeric_form
 from tablesync.operators import changelog as cl
-from tablesync.operators import validate
-from tablesync.session import use_utc
+from tablesync.operators import repair, validate
+from tablesync.operators.history import without_null_keys
+from tablesync.session import use_utc, work_dir
+from tablesync.sources.replica import ReplicaStore
 from tablesync.sources.tables import read_table
 
 SNAPSHOT = "2025-03-01 00:00"
@@ -98,3 +100,18 @@ def merge_validation(spark: SparkSession, root: str, at=SNAPSHOT, fail: bool = F
     if fail:
         validate.raise_on_mismatch(out, "merge validation")
     return out
+
+
+def replica_repair(spark: SparkSession, root: str, at=SNAPSHOT, replica: str | None = None) -> DataFrame:
+    """Mend the stored loan replica where it differs from the loans table; one row per range of 100 ids that did.
+
+    With ``replica`` naming the folder of an earlier run's replica, that one is mended;
+    else it is first built from the change log as of ``at``.
+    """
+    use_utc(spark)
+    source, log_name, keys = SOURCES[LOAN]
+    store = ReplicaStore(spark, replica or work_dir(spark, "loan-replica"), "created_at", list(keys))
+    if not store.exists():
+        log = without_null_keys(read_table(spark, root, log_name), keys)
+        store.write_full(cl.state_as_of(log, keys, at), cl.instant(at))
+    return repair.repair_replica(store, read_table(spark, root, source), keys[0])
