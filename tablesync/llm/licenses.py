@@ -3,7 +3,8 @@
 A template is license wording with two kinds of mark-up: ``[[ ... ]]`` encloses
 words that a text may leave out, and ``{{n}}`` stands for one to ``n`` words of the
 licensor's own (a year, a name, a version). All other words are mandatory and
-must stand in the text exactly and in order. The templates become one automaton
+must stand in the text exactly and in order. There are templates for titles and typical
+sentences, and for whole license texts and notices (``license_texts``). The templates become one automaton
 over words; a text is scanned only from words that can begin a template.
 """
 
@@ -18,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.llm.license_texts import TEXTS
+
 #: Phrases that name a license family wherever their words stand together.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
@@ -38,6 +41,7 @@ TEMPLATES = {
     " [[and associated documentation files]] [[the {{2}}]] to deal in the software without restriction",
     "mpl-2.0": "mozilla public license [[v]] [[version]] 2 0",
     "public-domain": "dedicated to the public domain [[by {{8}}]]",
+    **TEXTS,
 }
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -82,9 +86,10 @@ class TokenAutomaton:
                 for end in ends[:-1]:
                     self.skips[end].add(state)
             else:
-                following = self._state()
-                self.edges[state].setdefault(part[0].encode(), set()).add(following)
-                state = following
+                for word in _WORD.findall(part[0].lower().encode()):
+                    following = self._state()
+                    self.edges[state].setdefault(word, set()).add(following)
+                    state = following
         if opened:
             raise ValueError(f"optional words without an end: {template}")
         return state
