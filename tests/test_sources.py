@@ -9,7 +9,7 @@ import pytest
 
 from tablesync.plans.logs import append_log
 from tablesync.plans.snapshot import bootstrap_replica
-from tablesync.sources import csv
+from tablesync.sources import csv, snapshot
 from tablesync.sources.loads import APPEND, OVERWRITE, load_table
 
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0, 123456, tzinfo=dt.timezone.utc)
@@ -31,7 +31,7 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
     got = {r.id: r for r in back.collect()}
     for r in df.collect():
         assert got[r.id] == r
-    parts = [p for p in (tmp_path / "parts").iterdir() if p.name.endswith(".csv.gz")]
+    parts = [p for p in (tmp_path / "parts").rglob("*.csv.gz")]
     assert len(parts) > 1
     import gzip
 
@@ -40,6 +40,37 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
             assert fh.readline().startswith('"id","at"')
 
 
+def test_csv_parts_keep_to_their_bound(spark, tmp_path):
+    import gzip
+
+    # One long row does not make the parts of all others small.
+    sizes = [10 + i * 37 % 400 for i in range(2000)]
+    sizes[700] = 30_000
+    df = spark.createDataFrame([(i, 'é"' * (n // 3)) for i, n in enumerate(sizes)], "id bigint, note string").coalesce(1)
+    csv.export_csv_gzip(df, str(tmp_path / "parts"), part_bytes=8000)
+    parts = [gzip.decompress(p.read_bytes()) for p in (tmp_path / "parts").rglob("*.csv.gz")]
+    over = [p for p in parts if len(p) > 8000]
+    assert [p.count(b"\n") for p in over] == [2]
+    assert len(parts) <= 2 * sum(map(len, parts)) / 8000 + 1
+    back = csv.read_csv_typed(spark, str(tmp_path / "parts"), df.schema)
+    assert back.columns == df.columns and sorted(back.collect()) == sorted(df.collect())
+
+
+def test_snapshot_reads_even_key_ranges_without_a_shuffle(spark, tmp_path):
+    # Crowded keys, a far outlier, repeated rows and rows without a key.
+    keys = [*range(1000), *range(5000, 1_000_000, 5000), 10**12, 7, 7, None, None]
+    path = str(tmp_path / "source")
+    spark.createDataFrame([(k, "v") for k in keys], "id bigint, v string").write.parquet(path)
+    table = spark.read.parquet(path)
+    counts = [table.where(c).count() for c in snapshot.key_ranges(table, "id", 6)]
+    assert len(counts) == 6 and sum(counts) == len(keys) and max(counts) <= 2 * min(counts)
+    read = snapshot.parquet_key_ranges(spark, path, "id", 6)
+    assert sorted(r.id or -1 for r in read.collect()) == sorted(k or -1 for k in keys)
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "PushedFilters: [IsNotNull(id), GreaterThan(id," in plan
+    assert snapshot.parquet_key_ranges(spark, path, "id", 1).count() == len(keys)
+
+
 def test_csv_read_fails_on_malformed_row(spark, tmp_path):
     path = tmp_path / "bad.csv"
     path.write_text('"id","at","amount","note","ok","day"\n"x","2025-01-01T00:00:00.000000Z","1.00","n","true","2025-01-01"\n')
