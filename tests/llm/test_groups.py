@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from tablesync.llm import contamination, lines, near_duplicates, passages
+from tablesync.llm.sizes import counted_side
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,6 +91,22 @@ def test_short_lines_take_part(spark):
     assert found == {0: (texts[0], 0), 1: (" \nMenus\n", 2), 2: ("", 2), 3: (texts[3], 0), 4: ("ét", 2)}
 
 
+def test_texts_that_meet_a_large_side_are_not_sorted(spark):
+    texts = spark.range(9).selectExpr("id", "repeat('x', 50) AS text")
+    joined = texts.join(counted_side(spark.range(5), values=1), "id", "left_semi")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 5 and "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def test_removed_lines_of_a_text_take_little_room(spark):
+    # Made-up text of 70 lines that stands there twice.
+    text = "\n".join(f"line {k} {'abcdefghijklmnop'[k % 16] * 30} {k * 7919}" for k in range(70))
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\nanother end")], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in lines.dedup_lines(docs).where("doc_id = 2").collect()} == {2: 70}
+    removed = spark.range(70).selectExpr("5L AS key", "id AS line")
+    assert [(r.key, len(r.removed)) for r in lines._line_masks(removed).collect()] == [(5, 3)]
+
+
 @pytest.mark.parametrize("busy", [5000, 1])
 def test_repeated_passages_equal_window_counts(docs, rows, busy):
     words = {i: WORDS.findall(t or "") for i, t in rows}
