@@ -29,7 +29,7 @@ def collection_ancestors(collections: DataFrame, salts: int = 16) -> DataFrame:
     path pieces are joined back to the tree with a salted join, because the
     top folders appear in nearly every path.
     """
-    parts = path_explode(collections).join(collections.select("id", F.col("name").alias("own")), "id")
+    parts = path_explode(collections).join(collections.select("id", F.col("name").alias("own")).hint("merge"), "id")
     names = collections.select(F.col("id").alias("anc_id"), F.col("name").alias("anc_name"))
     joined = salted_left_join(parts, "part", names, "anc_id", salts)
     grouped = joined.groupBy("id", "own").agg(

@@ -80,6 +80,12 @@ def test_collection_paths_with_missing_ancestor(spark):
     assert (1, 1, None) in parts and (3, 2, 2) in parts
 
 
+def test_ancestor_names_are_not_repeated_for_every_task(spark, small):
+    # Of a stored table Spark knows the size before the names are repeated for the salts.
+    found = hierarchy.collection_ancestors(spark.read.parquet(f"{small}/collections.parquet"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sql_functions(spark):
     from tablesync.functions import sql
 
