@@ -135,3 +135,15 @@ def test_relation_guard_lets_tables_only_gain_columns(spark):
         ("s.public.t", [], [], [], True),
         ("s.public.u", ["x"], [], [], True),
     ]
+
+
+def test_changes_are_not_sent_to_all_tasks(spark, small):
+    frames = spark.read.parquet(f"{small}/wal_frames.parquet")
+    decoded = wal.decode_frames(frames)
+    relations, transactions = wal.attach_relations(decoded).persist(), wal.attach_transactions(decoded).persist()
+    assert relations.count() and transactions.count()
+    events = wal.change_events(decoded, relations, transactions)
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("rightHint=(strategy=merge)") == 4
+    relations.unpersist()
+    transactions.unpersist()
