@@ -8,6 +8,7 @@ import pytest
 
 from tablesync.operators import changelog as cl
 from tablesync.operators import wal
+from tablesync.plans import streams
 from tablesync.streaming import capture, ingest, merge
 
 from helpers import rows_of
@@ -145,3 +146,12 @@ def test_arrival_report_flags_gaps_and_out_of_order(spark):
     assert got == {("a", "gap", 7, 8), ("a", "out_of_order", 3, 3)}
     first = {(r.stream, r.kind, r.gap_from, r.gap_to) for r in ingest.arrival_report(batch, None).collect()}
     assert first == {("a", "gap", 1, 2), ("a", "gap", 4, 4), ("a", "gap", 7, 8)}
+
+
+@pytest.mark.parametrize("query", ["stream_decode", "stream_ingest", "stream_merge"])
+def test_a_table_may_be_a_folder_of_files(spark, small, tmp_path, query):
+    for name, order in (("wal_frames", "seq"), ("loan_changes", "id")):
+        (tmp_path / f"{name}.parquet").mkdir()
+        split_table(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet", 3, order, shuffle_seed=1)
+    found = getattr(streams, query)(spark, str(tmp_path)).collect()
+    assert found and rows_of(found) == rows_of(getattr(streams, query)(spark, small).collect())
