@@ -159,11 +159,17 @@ def descriptor_for(fqn: str, columns: Sequence[tuple[str, str]], keys: Sequence[
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+#: Events in one file of a JSON-line log.
+FILE_EVENTS = 250_000
+
+
 def write_changelog_json(events: DataFrame, path: str, fqn: Column, descriptor: Column) -> None:
     """Write events as JSON lines, one folder per table (``fqn=<table>``).
 
     Envelope first, then ``__tb``, then data columns; timestamps as ISO-8601
-    with microseconds and offset; NULLs written as ``null``.
+    with microseconds and offset; NULLs written as ``null``.  Every line repeats the
+    names and the descriptor, so files are gzipped; a gzip file is read by one task,
+    so each holds ``FILE_EVENTS`` lines at most.
     """
     data = cl.data_columns(events)
     out = events.select(*cl.ENVELOPE, descriptor.alias("__tb"), *data, fqn.alias("fqn"))
@@ -171,6 +177,8 @@ def write_changelog_json(events: DataFrame, path: str, fqn: Column, descriptor:
         out.write.partitionBy("fqn")
         .option("timestampFormat", ISO_MICROS)
         .option("ignoreNullFields", "false")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", FILE_EVENTS)
         .json(path)
     )
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from tablesync.operators import schema
 from tablesync.sources import spool
 
@@ -49,3 +51,11 @@ def test_drift_reports_drop_and_retype_once(spark):
 def test_latest_schema(spark):
     row = schema.latest_schema(events(spark)).first()
     assert row.columns == ["id", "b"] and row.dtypes == ["integer", "text"] and row.n_columns == 2
+
+
+def test_json_lines_are_compressed_in_bounded_files(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(spool, "FILE_EVENTS", 300)
+    log = spark.read.parquet(f"{small}/loan_changes.parquet").coalesce(1)
+    spool.write_changelog_json(log, str(tmp_path / "log"), F.lit("a.b.c"), F.lit("{}"))
+    files = list((tmp_path / "log" / "fqn=a.b.c").glob("part-*"))
+    assert len(files) == -(-log.count() // 300) and all(f.name.endswith(".json.gz") for f in files)
