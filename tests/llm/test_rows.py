@@ -93,6 +93,16 @@ def test_top_k_equals_all_scores(spark, blocks):
     assert {(r.query_id, r["rank"]): (r.id, r.score) for r in found} == expected
 
 
+def test_a_text_in_two_languages_is_rejected(spark):
+    # Made-up words of two made-up languages, and a text that takes turns between them.
+    rng = random.Random(1)
+    words = {k: ["".join(rng.choice(a) for _ in range(rng.randint(3, 8))) for _ in range(300)] for k, a in (("aa", "abcdefgh"), ("bb", "mnopqrst"))}
+    mixed = " ".join(w for pair in zip(rng.sample(words["aa"], 150), rng.sample(words["bb"], 150)) for w in pair)
+    docs = spark.createDataFrame([(1, mixed), (2, " ".join(rng.sample(words["aa"], 20)))], "doc_id long, text string")
+    found = languages.identify_languages(docs, {k: " ".join(w).encode() for k, w in words.items()}).collect()
+    assert {r.doc_id: r.rejected for r in found} == {1: True, 2: False}
+
+
 def test_short_texts_are_kept_whatever_their_language(spark):
     # Made-up texts in two made-up languages.
     rows = [(k, f"stone river {k} mountain valley " * 9, "aa") for k in range(20)] + [(k, f"pierre fleuve {k} montagne vallon " * 9, "bb") for k in range(20, 40)]
