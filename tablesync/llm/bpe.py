@@ -1,10 +1,8 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
 Encoding replays the vocabulary's merges over the distinct pre-tokens of a block
-of texts at once. All symbols lie in one linked list; an inverted index leads
-from each pair of neighbouring tokens to the places where it stands. The pairs
-present are taken in rank order, each is merged at all its places, and only the
-pairs with the neighbours of a merge enter the index anew.
+of texts at once, in arrays: each round merges every pre-token's lowest-ranked pair
+(see ``token_counts``), and the symbols left in the end are the token ids.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ import gc
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.arrays import text_blocks
 from tablesync.llm.pretokens import ChunkMemory, chunks
+from tablesync.llm.token_counts import PairMerges
 
 
 def read_ranks(spec: str) -> dict[bytes, int]:
@@ -31,92 +30,35 @@ def read_ranks(spec: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in spec.splitlines() if line)}
 
 
-class MergeReplay:
-    """Token ids of many pieces by one pass over the merges they need.
-
-    A pair of neighbouring tokens is one number, ``left * SPAN + right``. The marks
-    -1 and -2 make numbers that are no pair of tokens.
-    """
-
-    SPAN = 1 << 24
+class MergeReplay(PairMerges):
+    """Token ids of many pieces by the merges that a rank file implies: two tokens merge if they are a token together."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
-        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
-        # Every pair of tokens that together are a token, with its rank.
-        self.pairs: dict[int, int] = {}
+        pairs = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    self.pairs[left * self.SPAN + right] = rank
+                    pairs[left << 32 | right] = rank
+        keys, values = (np.fromiter(part, np.int64, len(pairs)) for part in (pairs.keys(), pairs.values()))
+        # A token's rank is its id.
+        super().__init__(keys, values, np.arange(max(ranks.values()) + 1), np.array([ranks[bytes([b])] for b in range(256)]))
 
     def encode_chunks(self, pieces: list[list[str]]) -> list[bytes]:
         """Ids of each list of pieces, end to end as native 32-bit integers."""
-        distinct = list(dict.fromkeys(p for own in pieces for p in own))
+        distinct = list(dict.fromkeys(chain.from_iterable(pieces)))
         ids = dict(zip(distinct, self.encode(distinct)))
-        return [b"".join([ids[p] for p in own]) for own in pieces]
-
-    def _first_index(self, symbols: np.ndarray, raw: np.ndarray, inner: np.ndarray) -> dict[int, list[int]]:
-        """Places of every mergeable pair of bytes, from ``inner``, the places whose right neighbour is in the same piece."""
-        ranks = self.byte_pairs[raw[inner], raw[inner + 1]]
-        inner, ranks = inner[ranks >= 0], ranks[ranks >= 0]
-        order = np.argsort(ranks, kind="stable")
-        inner, ranks = inner[order], ranks[order]
-        groups = np.split(inner, np.flatnonzero(np.diff(ranks)) + 1) if len(inner) else []
-        return {int(symbols[g[0]] * self.SPAN + symbols[g[0] + 1]): g.tolist() for g in groups}
+        return [ids[own[0]] if len(own) == 1 else b"".join([ids[p] for p in own]) for own in pieces]
 
     def encode(self, pieces: list[str]) -> list[bytes]:
-        if not pieces:
-            return []
-        encoded = [piece.encode() for piece in pieces]
-        # -1 stands between pieces, -2 in place of a symbol that a merge swallowed.
-        ends = np.cumsum([len(e) + 1 for e in encoded])
-        filled = np.ones(int(ends[-1]) + 1, bool)
-        filled[0] = False
-        filled[ends] = False
-        raw = np.zeros(len(filled), np.int64)
-        raw[filled] = np.frombuffer(b"".join(encoded), np.uint8)
-        start = np.where(filled, self.bytes[raw], -1)
-        places = self._first_index(start, raw, np.flatnonzero(filled[:-1] & filled[1:]))
-        symbols, rank_of, span = start.tolist(), self.pairs.get, self.SPAN
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        queue = [(rank_of(pair), pair) for pair in places]
-        heapify(queue)
-        while queue:
-            rank, pair = heappop(queue)
-            left, right = divmod(pair, span)
-            found = places.pop(pair)
-            if left == right:
-                found.sort()  # of overlapping places the first is merged
-            for i in found:
-                j = after[i]
-                if symbols[i] != left or symbols[j] != right:
-                    continue  # an earlier merge took one of the two
-                symbols[i], symbols[j] = rank, -2
-                after[i] = k = after[j]
-                before[k] = i
-                new = rank * span + symbols[k]
-                if (new_rank := rank_of(new)) is not None:
-                    if new in places:
-                        places[new].append(i)
-                    else:
-                        places[new] = [i]
-                        heappush(queue, (new_rank, new))
-                h = before[i]
-                new = symbols[h] * span + rank
-                if (new_rank := rank_of(new)) is not None:
-                    if new in places:
-                        places[new].append(h)
-                    else:
-                        places[new] = [h]
-                        heappush(queue, (new_rank, new))
-        kept = np.array(symbols, np.int32)
-        whole = kept[kept != -2]
-        cuts = np.flatnonzero(whole == -1).tolist()
-        packed = whole.tobytes()
-        return [packed[4 * a + 4 : 4 * b] for a, b in zip(cuts, cuts[1:])]
+        """Ids of each piece as native 32-bit integers."""
+        finished = list(self.merge(pieces))
+        if not finished:
+            return [b""] * len(pieces)
+        owner, symbols = map(np.concatenate, zip(*finished))
+        packed = symbols[np.argsort(owner, kind="stable")].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(pieces)))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
 
 @contextmanager

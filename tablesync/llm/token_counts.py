@@ -36,41 +36,31 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class MergeTable:
-    """Ranked merges of a vocabulary, looked up for arrays of symbol pairs."""
+class PairMerges:
+    """Merges of neighbouring symbols, done in arrays.
 
-    def __init__(self, spec: str):
-        parsed = json.loads(spec)
-        vocab, merges = parsed["model"]["vocab"], parsed["model"]["merges"]
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
-        keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], np.int64)
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
-        self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
-        self.symbols = np.zeros(256, np.int64)
-        for character, byte in byte_characters().items():
-            self.symbols[byte] = vocab[character]
-        self.special = [t["content"] for t in parsed.get("added_tokens", [])]
+    ``pairs`` holds ``left << 32 | right`` of every pair that merges and ``ranks`` its
+    rank; ``merged`` gives the new symbol for a rank and ``symbols`` that of each byte.
+    """
+
+    def __init__(self, pairs: np.ndarray, ranks: np.ndarray, merged: np.ndarray, symbols: np.ndarray):
+        order = np.argsort(pairs)
+        self.keys, self.order = pairs[order], ranks[order]
+        self.merged, self.symbols = merged, symbols
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         wanted = left << 32 | right
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.order[at], _NONE)
 
-    def count_chunks(self, pieces: list[list[str]]) -> list[int]:
-        """Tokens of each list of pieces; a piece that several lists hold is merged once."""
-        flat = list(chain.from_iterable(pieces))
-        distinct = dict.fromkeys(flat)
-        counts = dict(zip(distinct, self.count(list(distinct))))
-        totals = np.concatenate(([0], np.cumsum(np.fromiter(map(counts.__getitem__, flat), np.int64, len(flat)))))
-        ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))))
-        return np.diff(totals[ends]).tolist()
+    def merge(self, pieces: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Final symbols of the pieces, a batch of finished pieces after each round.
 
-    def count(self, pieces: list[str]) -> list[int]:
-        """Tokens of each piece."""
+        Yields the index of the piece that each symbol belongs to, and the symbols. Those of
+        one piece come together and in order; a piece without text does not appear.
+        """
         encoded = [p.encode() for p in pieces]
         lengths = np.array([len(p) for p in encoded], np.int64)
-        counts = np.zeros(len(pieces), np.int64)
         symbols = self.symbols[np.frombuffer(b"".join(encoded), np.uint8)]
         owner = np.repeat(np.arange(len(pieces)), lengths)
         ranks = np.full(len(symbols), _NONE)
@@ -82,8 +72,8 @@ class MergeTable:
             lowest = np.minimum.reduceat(ranks, starts)
             done = lowest == _NONE
             if done.any():
-                counts[owner[starts[done]]] = sizes[done]
                 stay = np.repeat(~done, sizes)
+                yield owner[~stay], symbols[~stay]
                 symbols, owner, ranks = symbols[stay], owner[stay], ranks[stay]
                 sizes, lowest = sizes[~done], lowest[~done]
                 if not len(symbols):
@@ -102,6 +92,36 @@ class MergeTable:
             again = again[again < len(symbols) - 1]
             again = again[owner[again] == owner[again + 1]]
             ranks[again] = self.ranks(symbols[again], symbols[again + 1])
+
+
+class MergeTable(PairMerges):
+    """Ranked merges of a vocabulary, looked up for arrays of symbol pairs."""
+
+    def __init__(self, spec: str):
+        parsed = json.loads(spec)
+        vocab, merges = parsed["model"]["vocab"], parsed["model"]["merges"]
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
+        symbols = np.zeros(256, np.int64)
+        for character, byte in byte_characters().items():
+            symbols[byte] = vocab[character]
+        keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], np.int64)
+        super().__init__(keys, np.arange(len(keys)), np.array([vocab[a + b] for a, b in pairs], np.int64), symbols)
+        self.special = [t["content"] for t in parsed.get("added_tokens", [])]
+
+    def count_chunks(self, pieces: list[list[str]]) -> list[int]:
+        """Tokens of each list of pieces; a piece that several lists hold is merged once."""
+        flat = list(chain.from_iterable(pieces))
+        distinct = dict.fromkeys(flat)
+        counts = dict(zip(distinct, self.count(list(distinct))))
+        totals = np.concatenate(([0], np.cumsum(np.fromiter(map(counts.__getitem__, flat), np.int64, len(flat)))))
+        ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))))
+        return np.diff(totals[ends]).tolist()
+
+    def count(self, pieces: list[str]) -> list[int]:
+        """Tokens of each piece."""
+        counts = np.zeros(len(pieces), np.int64)
+        for owner, _ in self.merge(pieces):
+            counts += np.bincount(owner, minlength=len(pieces))
         return counts.tolist()
 
 

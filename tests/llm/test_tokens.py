@@ -46,3 +46,12 @@ def test_blocks_without_any_piece(vocabulary_folder):
     replay = bpe.MergeReplay(bpe.read_ranks(vocabulary("byte_bpe_50k.tiktoken", vocabulary_folder)))
     assert replay.encode_chunks([[], []]) == [b"", b""]
     assert token_counts.MergeTable(vocabulary("byte_bpe_50k.json", vocabulary_folder)).count_chunks([[]]) == [0]
+
+
+def test_pieces_of_joined_tokens_merge_like_the_library(vocabulary_folder):
+    ranks = bpe.read_ranks(vocabulary("byte_bpe_50k.tiktoken", vocabulary_folder))
+    own = tiktoken.Encoding("own", pat_str=pretokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    words = [t.decode() for t in ranks if t.isalpha()]
+    pieces = ["", *(a + b + a for a, b in zip(words[::7], words[::-5]))]
+    found = bpe.MergeReplay(ranks).encode(pieces)
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == [own.encode_ordinary(p) for p in pieces]
