@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -48,6 +49,16 @@ def test_blocks_without_any_piece(vocabulary_folder):
     assert token_counts.MergeTable(vocabulary("byte_bpe_50k.json", vocabulary_folder)).count_chunks([[]]) == [0]
 
 
+def test_long_texts_reach_python_in_small_batches(spark, vocabulary_folder):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    docs = spark.range(0, 16, 1, 1).selectExpr("id as doc_id", "repeat('word ', 200000) as text")
+    bpe.encode(docs, vocabulary("byte_bpe_50k.tiktoken", vocabulary_folder))
+    assert max(r.size for r in docs.mapInArrow(sizes, "size long").collect()) < 6_000_000
+
+
 def test_pieces_of_joined_tokens_merge_like_the_library(vocabulary_folder):
     ranks = bpe.read_ranks(vocabulary("byte_bpe_50k.tiktoken", vocabulary_folder))
     own = tiktoken.Encoding("own", pat_str=pretokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
