@@ -90,7 +90,7 @@ def _replica_at(spark: SparkSession, log: DataFrame, cutoff, name: str) -> Repli
 def cdc_merge(spark: SparkSession, root: str, c1="2025-01-20 00:00", c2="2025-02-01 00:00") -> DataFrame:
     """Replica at ``c1`` merged with the window ``(c1, c2]``; equals the replay at ``c2``.
 
-    Only day partitions (by ``created_at``) holding touched rows, old or new,
+    At most the day partitions (by ``created_at``) holding touched rows, old or new,
     are rewritten.
     """
     log = _log(spark, root)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tablesync.operators import changelog as cl
 from tablesync.operators import merge as mg
-from tablesync.sources.replica import ReplicaStore
+from tablesync.sources.replica import ReplicaStore, partition_audit
 
 SCHEMA = (
     "__m_op string, __m_ord bigint, __m_lsn bigint, __m_send_ts timestamp, __m_size bigint, __m_wal_end bigint, "
@@ -141,6 +141,46 @@ def test_store_rewrites_only_touched_days(spark, tmp_path):
     assert store.rows() == 3
 
 
+def test_merge_of_few_changes_rewrites_no_day(spark, tmp_path):
+    loaded = [ev("I", 1, 1, i, i, "a") for i in range(1, 31)] + [ev("I", 1, 1, 31, None, "a")]
+    merges = [
+        [ev("B", 30, 2, 1, 4, "a"), ev("U", 30, 2, 1, 4, "b"), ev("D", 30, 2, 2, 5, "a"), ev("I", 30, 2, 3, 40, "b")],
+        [ev("U", 54, 3, 1, 4, "c"), ev("I", 54, 3, 2, 5, "c"), ev("D", 54, 3, 3, 40, "b"), ev("U", 54, 3, 4, None, "c")],
+        [ev("U", 78, 4, i, i, "d") for i in range(10, 18)],
+    ]
+    log = log_of(spark, loaded + sum(merges, []))
+    at = [T0 + dt.timedelta(days=d) for d in range(1, 5)]
+    folder = str(tmp_path / "rep")
+    ReplicaStore(spark, folder, "day", ["id"]).write_full(cl.state_as_of(log, ["id"], at[0]), at[0])
+    days = lambda: {p.day: p.version for p in ReplicaStore(spark, folder, "day", ["id"]).current().parts}
+    first, reports = days(), []
+    for lo, hi in zip(at, at[1:]):
+        store = ReplicaStore(spark, folder, "day", ["id"])
+        reports.append(mg.merge_into_store(store, log, ["id"], lo, hi))
+        reopened = ReplicaStore(spark, folder, "day", ["id"])
+        assert {(r.id, r.v) for r in reopened.read().collect()} == state(spark, loaded + sum(merges, []), hi)
+        assert reopened.rows() == reopened.read().count() == reports[-1]["rows"]
+        assert {r.status for r in partition_audit(reopened).collect()} == {"ok"}
+        # Eight more changed rows are too many to keep apart, so the third merge rewrites the days.
+        assert (days() == first) == (hi < at[3])
+    assert [(r["inserted"], r["deleted"]) for r in reports] == [(1, 1), (1, 1), (0, 0)]
+
+
+def test_append_and_repair_keep_earlier_changes(spark, tmp_path):
+    log = log_of(spark, [ev("I", 1, 1, i, i, "a") for i in range(30)] + [ev("U", 30, 2, 1, 4, "b"), ev("D", 30, 2, 2, 5, "a")])
+    store = ReplicaStore(spark, str(tmp_path / "rep"), "day", ["id"])
+    first, second = T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
+    store.write_full(cl.state_as_of(log, ["id"], first), first)
+    mg.merge_into_store(store, log, ["id"], first, second)
+    expected = {(i, "b" if i == 4 else "a") for i in range(30) if i != 5}
+    day = store.read().where("id = 3")
+    store.write_partial(store.read(days=["2025-01-01"]), ["2025-01-01"], second, store.schema())
+    assert {(r.id, r.v) for r in store.read().collect()} == expected
+    store.append(day.selectExpr("5L AS id", "'new' AS v", "day"), second)
+    assert {(r.id, r.v) for r in store.read().collect()} == expected | {(5, "new")}
+    assert store.rows() == 30
+
+
 def test_daily_run_then_rerun_changes_nothing(spark, small, tmp_path):
     from tablesync.operators import catalog
     from tablesync.plans.control import run_daily_merge
